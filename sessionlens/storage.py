@@ -53,3 +53,26 @@ def artefact_dir(spark: SparkSession, kind: str, *inputs: str) -> str:
 def run_dir(spark: SparkSession, kind: str) -> str:
     """A new folder for one run of a job (streaming checkpoints, outputs)."""
     return f"{shared_dir(spark)}/sessionlens/runs/{kind}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system the cluster uses."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
+def write_json(spark: SparkSession, obj, path: str) -> None:
+    """Write a small JSON document as a one-line text table (replacing it)."""
+    import json
+
+    spark.createDataFrame([(json.dumps(obj, sort_keys=True),)], "value string").coalesce(1).write.mode(
+        "overwrite"
+    ).text(path)
+
+
+def read_json(spark: SparkSession, path: str):
+    import json
+
+    return json.loads(spark.read.text(path).collect()[0]["value"])
