@@ -74,8 +74,9 @@ def _pinv_sym(a: np.ndarray, rank: int) -> np.ndarray:
 def _design_rank(m: Moments, p: int) -> int:
     """Rank of [1, x], judged on the scale-free correlation of the features."""
     var = np.diag(m.centred[:p, :p])
-    live = var > 1e-12 * max(1.0, float(np.max(np.abs(m.centred[:p, :p])) if p else 1.0))
-    live &= var > 0
+    # A feature is constant when its spread is negligible next to its own size.
+    scale = var + m.n * m.means[:p] ** 2
+    live = (var > 0) & (var > 1e-12 * scale)
     if not live.any():
         return 1
     s = np.sqrt(var[live])
