@@ -17,6 +17,10 @@ from sessionlens.schema import TEST_EVENTS_SCHEMA, TRAIN_EVENTS_SCHEMA
 
 PREDICTION_SCHEMA = "user_session string, session_value double"
 
+# Marker for missing values while reading CSV.  Unquoted empty fields become
+# it (and then null), which keeps a quoted "" as empty text.
+_CSV_MISSING = "\u0001"
+
 
 def _select_declared(df: DataFrame, schema: StructType) -> DataFrame:
     cols = []
@@ -47,7 +51,10 @@ def read_events_csv(spark: SparkSession, path: str, labelled: bool = True) -> Da
         spark.read.schema(schema)
         .option("header", True)
         .option("mode", "FAILFAST")
+        .option("nullValue", _CSV_MISSING)
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return _select_declared(raw, schema)
@@ -95,6 +102,8 @@ def write_predictions_csv(pred: DataFrame, path: str, single_file: bool = False)
     (
         out.write.mode("overwrite")
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("emptyValue", '""')
         .csv(path)
     )
@@ -107,5 +116,9 @@ def read_predictions_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("header", True)
         .option("mode", "FAILFAST")
         .option("enforceSchema", False)
+        .option("nullValue", _CSV_MISSING)
+        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
