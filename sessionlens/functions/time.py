@@ -28,7 +28,7 @@ def parse_event_time(col: Column) -> Column:
     fields are cast with ``try_cast`` so impossible calendar values give null
     instead of an error under ANSI mode.
     """
-    canonical = F.regexp_replace(F.substring(col, 1, 19), "T", " ")
+    canonical = F.concat(F.substring(col, 1, 10), F.lit(" "), F.substring(col, 12, 8))
     return F.when(
         col.rlike(VALID_TIME_PATTERN), canonical.try_cast("timestamp_ntz")
     )

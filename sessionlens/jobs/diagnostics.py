@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sessionlens.jobs.features import training_table
+from sessionlens.jobs.features import stored_training_table as training_table
 from sessionlens.plans import diagnostics
 from sessionlens.plans.features import LABEL, TRAINING_TABLE_SQL
 from sessionlens.schema import feature_columns

@@ -8,7 +8,7 @@ from sessionlens.jobs.common import table_path, test_events, train_events
 from sessionlens.operators import products, sessions, users
 from sessionlens.plans import features
 from sessionlens.sources.events import write_table
-from sessionlens.storage import artefact_dir
+from sessionlens.storage import artefact_dir, path_exists
 
 
 def product_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,3 +120,15 @@ def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     path = artefact_dir(spark, "training_table", table_path(data_dir, "train_events"))
     write_table(table, path)
     return spark.read.parquet(path)
+
+
+def stored_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written training table of this labelled log, built first if missing.
+
+    Diagnostics and model jobs read the table the training-table job wrote
+    for the same input files, rather than rolling the log up again.
+    """
+    path = artefact_dir(spark, "training_table", table_path(data_dir, "train_events"))
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        return training_table(spark, data_dir)
+    return spark.read.parquet(path)

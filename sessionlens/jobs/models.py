@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sessionlens.functions.ratios import restore_target
 from sessionlens.jobs.common import raw_test, raw_train, table_path, test_events
 from sessionlens.jobs.features import stored_conversion
-from sessionlens.jobs.features import training_table as training_table_job
+from sessionlens.jobs.features import stored_training_table as training_table_job
 from sessionlens.plans import features, models
 from sessionlens.plans.features import LABEL
 from sessionlens.schema import FEATURE_EVENT_TYPES, feature_columns

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
@@ -35,19 +36,65 @@ def complete_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(*[F.col(c).cast("double").alias(c) for c in cols]).dropna()
 
 
+def _merge(a, b):
+    """Chan's parallel update of (n, mean, centred cross products)."""
+    na, ma, ca = a
+    nb, mb, cb = b
+    n = na + nb
+    delta = mb - ma
+    return n, ma + delta * (nb / n), ca + cb + np.outer(delta, delta) * (na * nb / n)
+
+
+def _sketch(cols: Sequence[str]):
+    p = len(cols)
+
+    def summarise(batches):
+        acc = {}
+        for batch in batches:
+            x = batch[list(cols)].to_numpy(dtype=float, na_value=np.nan)
+            missing = np.isnan(x)
+            masks = (missing * (1 << np.arange(p, dtype=np.int64))).sum(axis=1)
+            for mask in np.unique(masks):
+                sub = np.where(missing[masks == mask], 0.0, x[masks == mask])
+                mean = sub.mean(axis=0)
+                dev = sub - mean
+                part = (len(sub), mean, dev.T @ dev)
+                acc[int(mask)] = part if mask not in acc else _merge(acc[int(mask)], part)
+        yield pd.DataFrame({
+            "mask": list(acc),
+            "n": [v[0] for v in acc.values()],
+            "mean": [v[1].tolist() for v in acc.values()],
+            "m2": [v[2].ravel().tolist() for v in acc.values()],
+        })
+
+    return summarise
+
+
+def pattern_moments(df: DataFrame, cols: Sequence[str]) -> dict[int, tuple[int, np.ndarray, np.ndarray]]:
+    """Count, means and centred cross products of ``cols`` per null pattern.
+
+    Each partition summarises its rows with NumPy (one pass, centred per
+    batch) and emits one small row per null pattern; the driver merges at
+    most partitions × patterns summaries of p² numbers each.
+    """
+    p = len(cols)
+    x = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    parts = x.mapInPandas(_sketch(cols), "mask long, n long, mean array<double>, m2 array<double>").collect()
+    out: dict[int, tuple[int, np.ndarray, np.ndarray]] = {}
+    for r in parts:
+        item = (int(r["n"]), np.array(r["mean"]), np.array(r["m2"]).reshape(p, p))
+        out[r["mask"]] = item if r["mask"] not in out else _merge(out[r["mask"]], item)
+    return out
+
+
 def moments(df: DataFrame, cols: Sequence[str]) -> Moments:
-    """Count, means and centred cross products of ``cols`` (two Spark passes)."""
-    first = df.agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(c) for c in cols]).collect()[0]
-    n = int(first["n"])
-    means = np.array([first[c] if first[c] is not None else 0.0 for c in cols], dtype=float)
-    dev = [F.col(c) - F.lit(float(m)) for c, m in zip(cols, means)]
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    row = df.agg(*[F.sum(dev[i] * dev[j]).alias(f"c{i}_{j}") for i, j in pairs]).collect()[0]
-    c = np.zeros((len(cols), len(cols)))
-    for i, j in pairs:
-        v = row[f"c{i}_{j}"] or 0.0
-        c[i, j] = c[j, i] = v
-    return Moments(n, means, c)
+    """Count, means and centred cross products of complete rows of ``cols``."""
+    merged = None
+    for item in pattern_moments(df.dropna(subset=list(cols)), cols).values():
+        merged = item if merged is None else _merge(merged, item)
+    if merged is None:
+        return Moments(0, np.zeros(len(cols)), np.zeros((len(cols), len(cols))))
+    return Moments(int(merged[0]), merged[1], merged[2])
 
 
 def _raw_gram(m: Moments, p: int) -> tuple[np.ndarray, np.ndarray, float]:
@@ -267,58 +314,41 @@ def _null_mask(cols: Sequence[str]):
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pairwise Pearson correlation, each pair over its own complete rows.
 
-    Rows are grouped by which columns are null (a handful of patterns in
-    practice).  Two passes give each pattern's count, means and centred cross
-    products; the driver merges the patterns where both columns of a pair are
-    present with the parallel-axis formula, which is exact.  A constant
-    column or fewer than two rows gives null.  Output is long: col_a, col_b,
-    corr.  Beyond ``MAX_NULL_PATTERNS`` patterns the pairwise statistics are
-    aggregated directly instead.
+    Rows are summarised per null pattern (which columns are missing); the
+    driver merges, for each pair, the patterns where both columns are present
+    with the parallel-axis formula, which is exact.  A constant column or
+    fewer than two rows gives null.  Output is long: col_a, col_b, corr.
+    Beyond ``MAX_NULL_PATTERNS`` patterns the pairwise statistics are
+    aggregated directly by Spark instead.
     """
     spark = df.sparkSession
     p = len(cols)
-    x = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).withColumn("_mask", _null_mask(cols))
-    first = x.groupBy("_mask").agg(F.count(F.lit(1)).alias("_n"), *[F.avg(c).alias(c) for c in cols])
-    pats = first.collect() if first.limit(MAX_NULL_PATTERNS + 1).count() <= MAX_NULL_PATTERNS else None
-    if pats is None:
+    x = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    distinct_patterns = x.select(_null_mask(cols).alias("m")).distinct().limit(MAX_NULL_PATTERNS + 1).count()
+    if distinct_patterns > MAX_NULL_PATTERNS:
         return _correlation_direct(x, cols)
-    means = {r["_mask"]: np.array([r[c] if r[c] is not None else np.nan for c in cols]) for r in pats}
-    counts = {r["_mask"]: int(r["_n"]) for r in pats}
-    mean_tbl = spark.createDataFrame(
-        [(k, *[None if np.isnan(v) else float(v) for v in means[k]]) for k in means],
-        ", ".join(["_mask bigint"] + [f"_m{i} double" for i in range(p)]),
-    )
-    dev = [F.col(c) - F.col(f"_m{i}") for i, c in enumerate(cols)]
-    pairs = [(i, j) for i in range(p) for j in range(i, p)]
-    second = x.join(F.broadcast(mean_tbl), "_mask").groupBy("_mask").agg(
-        *[F.sum(dev[i] * dev[j]).alias(f"c{i}_{j}") for i, j in pairs]
-    ).collect()
-    cross = {}
-    for r in second:
-        c = np.zeros((p, p))
-        for i, j in pairs:
-            c[i, j] = c[j, i] = r[f"c{i}_{j}"] or 0.0
-        cross[r["_mask"]] = c
-
-    def pair_stats(i, j):
-        sel = [k for k in counts if not (k >> i) & 1 and not (k >> j) & 1]
-        n = sum(counts[k] for k in sel)
-        if n < 2:
+    pats = pattern_moments(x, cols)
+
+    def pair(i, j):
+        merged = None
+        for mask, (n, mean, c) in pats.items():
+            if (mask >> i) & 1 or (mask >> j) & 1:
+                continue
+            item = (n, mean[[i, j]], c[np.ix_([i, j], [i, j])])
+            merged = item if merged is None else _merge(merged, item)
+        if merged is None or merged[0] < 2:
             return None
-        mi = sum(counts[k] * means[k][i] for k in sel) / n
-        mj = sum(counts[k] * means[k][j] for k in sel) / n
-        cij = sum(cross[k][i, j] + counts[k] * (means[k][i] - mi) * (means[k][j] - mj) for k in sel)
-        cii = sum(cross[k][i, i] + counts[k] * (means[k][i] - mi) ** 2 for k in sel)
-        cjj = sum(cross[k][j, j] + counts[k] * (means[k][j] - mj) ** 2 for k in sel)
-        if cii <= 0 or cjj <= 0:
+        c = merged[2]
+        if c[0, 0] <= 0 or c[1, 1] <= 0:
             return None
         if i == j:
             return 1.0
-        return float(max(-1.0, min(1.0, cij / math.sqrt(cii * cjj))))
+        return float(max(-1.0, min(1.0, c[0, 1] / math.sqrt(c[0, 0] * c[1, 1]))))
 
     values = {}
-    for i, j in pairs:
-        values[(i, j)] = values[(j, i)] = pair_stats(i, j)
+    for i in range(p):
+        for j in range(i, p):
+            values[(i, j)] = values[(j, i)] = pair(i, j)
     rows = [(cols[i], cols[j], values[(i, j)]) for i in range(p) for j in range(p)]
     return spark.createDataFrame(rows, "col_a string, col_b string, corr double")
 
