@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionlens.jobs.common import table_path, test_events, train_events
+from sessionlens.functions.time import parse_event_time
+from sessionlens.jobs.common import raw_train, table_path, test_events, train_events
 from sessionlens.operators import explore, overlap, users
 from sessionlens.operators.profile import profile_columns
 from sessionlens.sources.events import write_table
@@ -65,14 +66,10 @@ def shared_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_rows_with_shared_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw_time = spark.read.parquet(table_path(data_dir, "train_events")).select("event_seq", "event_time")
-    rows = overlap.rows_with_shared_keys(train_events(spark, data_dir), test_events(spark, data_dir),
-                                         ["user_id"])
-    # Report the time as delivered text: join the raw text back by event_seq.
-    return rows.drop("event_time").join(raw_time, "event_seq", "inner").select(
-        "event_seq", "event_time", "event_type", "product_id", "category_id", "user_id",
-        "user_session", "session_value",
-    )
+    """Counted labelled rows whose user also occurs in the scored log, time as raw text."""
+    counted_raw = raw_train(spark, data_dir).filter(parse_event_time(F.col("event_time")).isNotNull())
+    return overlap.rows_with_shared_keys(counted_raw, test_events(spark, data_dir), ["user_id"]).select(
+        *counted_raw.columns)
 
 
 def split_overlap_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ def shared_keys(a: DataFrame, b: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def rows_with_shared_keys(df: DataFrame, other: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Rows of ``df`` whose key also occurs in ``other``; never multiplied."""
-    return df.join(_keys(other, cols).distinct(), list(cols), "left_semi")
+    return df.join(_keys(other, cols).distinct(), list(cols), "left_semi").select(*df.columns)
 
 
 def split_overlap(a: DataFrame, b: DataFrame, cols: Sequence[str]) -> DataFrame:
