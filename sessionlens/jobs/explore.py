@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sessionlens.functions.time import parse_event_time
 from sessionlens.jobs.common import raw_train, table_path, test_events, train_events
-from sessionlens.operators import explore, overlap, users
+from sessionlens.operators import explore, funnel, overlap, users
 from sessionlens.operators.profile import profile_columns
 from sessionlens.sources.events import write_table
 from sessionlens.storage import run_dir
@@ -61,6 +61,14 @@ def weekday_event_type_target_pivot(spark: SparkSession, data_dir: str) -> DataF
     return explore.weekday_type_pivot(train_events(spark, data_dir))
 
 
+def category_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funnel.category_conversion(train_events(spark, data_dir))
+
+
+def session_conversion_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funnel.session_conversion_by_day(train_events(spark, data_dir))
+
+
 def shared_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlap.shared_keys(train_events(spark, data_dir), test_events(spark, data_dir), ["user_id"])
 

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlens.functions.ratios import restore_target
-from sessionlens.jobs.common import raw_test, raw_train, table_path, test_events
+from sessionlens.jobs.common import raw_test, raw_train, table_path, test_events, train_events
 from sessionlens.jobs.features import stored_conversion
 from sessionlens.jobs.features import stored_training_table as training_table_job
+from sessionlens.operators.funnel import session_starts
 from sessionlens.plans import features, models
 from sessionlens.plans.features import LABEL
 from sessionlens.schema import FEATURE_EVENT_TYPES, feature_columns
@@ -186,18 +187,42 @@ def end_to_end_submission(spark: SparkSession, data_dir: str, reuse: bool = True
     return _score_and_write(spark, folder, raw_test(spark, data_dir), data_dir)
 
 
+def _fit_and_score(fit_rows: DataFrame, hold_rows: DataFrame, out: str) -> DataFrame:
+    """Search and fit on ``fit_rows``; mean squared error on ``hold_rows`` next to the mean's."""
+    final, _ = search_and_fit(fit_rows, f"{out}/search")
+    fit = fit_rows.agg(F.count(F.lit(1)).alias("n"), F.avg(LABEL).alias("mean")).collect()[0]
+    return final.predict(hold_rows).agg(
+        F.lit(int(fit["n"])).alias("train_rows"),
+        F.count(F.lit(1)).alias("holdout_rows"),
+        F.avg((F.col("prediction") - F.col(LABEL)) ** 2).alias("model_mse"),
+        F.avg((F.lit(float(fit["mean"])) - F.col(LABEL)) ** 2).alias("mean_mse"),
+    )
+
+
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train with the same search on four fifths; compare with the mean on the rest."""
     table = training_table_job(spark, data_dir).filter(F.col(LABEL).isNotNull())
     held = F.pmod(F.xxhash64(F.col(KEY_COL), F.lit("holdout")), F.lit(5)) == 0
-    fit_rows, hold_rows = table.filter(~held), table.filter(held)
     out = artefact_dir(spark, "holdout", table_path(data_dir, "train_events"))
-    final, _ = search_and_fit(fit_rows, f"{out}/search")
-    mean = fit_rows.agg(F.avg(LABEL)).collect()[0][0]
-    scored = final.predict(hold_rows).agg(
-        F.count(F.lit(1)).alias("holdout_rows"),
-        F.avg((F.col("prediction") - F.col(LABEL)) ** 2).alias("model_mse"),
-        F.avg((F.lit(float(mean)) - F.col(LABEL)) ** 2).alias("mean_mse"),
-    )
-    return fit_rows.agg(F.count(F.lit(1)).alias("train_rows")).crossJoin(scored).select(
-        "train_rows", "holdout_rows", "model_mse", "mean_mse")
+    return _fit_and_score(table.filter(~held), table.filter(held), out)
+
+
+def holdout_by_time(spark: SparkSession, data_dir: str, share: float = 0.2) -> DataFrame:
+    """Fit on sessions that start before a cutoff day, score the ones that start on or after it.
+
+    This is the split a deployed model faces: it is trained on the log so
+    far and scores sessions from later days.  The cutoff holds out the latest
+    days with at most ``share`` of the labelled sessions (at least one day).
+    Each session's start day is joined to the stored training table once and
+    the dated table is written, so the search does not redo the join.
+    """
+    out = artefact_dir(spark, "holdout_by_time", table_path(data_dir, "train_events"))
+    starts = session_starts(train_events(spark, data_dir)).select(KEY_COL, "session_date")
+    dated = training_table_job(spark, data_dir).filter(F.col(LABEL).isNotNull()).join(starts, KEY_COL)
+    write_table(dated, f"{out}/dated")
+    dated = spark.read.parquet(f"{out}/dated")
+    cutoff = models.latest_days_cutoff(dated, "session_date", share)
+    before = F.col("session_date") < F.lit(cutoff)
+    scored = _fit_and_score(dated.filter(before).drop("session_date"),
+                            dated.filter(~before).drop("session_date"), out)
+    return scored.select(F.lit(cutoff).alias("cutoff_date"), "*")

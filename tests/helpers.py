@@ -1,5 +1,6 @@
 """Comparison helpers shared by the tests."""
 
+import datetime as dt
 import math
 
 import duckdb
@@ -17,6 +18,9 @@ def norm(v):
         return tuple(v)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        # pandas carries a SQL DATE as a midnight timestamp; compare on that footing.
+        return dt.datetime(v.year, v.month, v.day)
     return v
 
 

@@ -11,7 +11,7 @@ from sessionlens.jobs import features as fj
 from sessionlens.jobs import loading as lj
 from sessionlens.jobs import streams as sj
 from sessionlens.jobs import timing as tj
-from sessionlens.operators import dedup, explore, overlap, products, profile, sessions, timing, users
+from sessionlens.operators import dedup, explore, funnel, overlap, products, profile, sessions, timing, users
 from sessionlens.plans import features as pf
 
 CASES = {
@@ -57,6 +57,8 @@ CASES = {
                                       explore.ABOVE_AVERAGE_TYPE_CATEGORIES_SQL),
     "weekday_event_type_target_pivot": (ej.weekday_event_type_target_pivot,
                                         explore.WEEKDAY_EVENT_TYPE_TARGET_PIVOT_SQL),
+    "category_conversion": (ej.category_conversion, funnel.CATEGORY_CONVERSION_SQL),
+    "session_conversion_by_day": (ej.session_conversion_by_day, funnel.SESSION_CONVERSION_BY_DAY_SQL),
     "shared_users": (ej.shared_users, overlap.SHARED_USERS_SQL),
     "train_rows_with_shared_users": (ej.train_rows_with_shared_users,
                                      overlap.TRAIN_ROWS_WITH_SHARED_USERS_SQL),
@@ -110,7 +112,8 @@ def test_matches_reference_sql_on_dirty_tables(spark, duck_for, name):
 
 @pytest.mark.parametrize("name", ["train_feature_matrix", "test_feature_matrix", "training_table",
                                   "user_profiles", "session_owner", "late_event_audit",
-                                  "session_value_box_summary", "split_overlap_user_products"])
+                                  "session_value_box_summary", "split_overlap_user_products",
+                                  "session_conversion_by_day"])
 def test_matches_reference_sql_on_clean_tables(spark, duck_for, name):
     path, con = duck_for(CLEAN)
     job, text = CASES[name]
