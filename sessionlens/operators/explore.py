@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionlens import sql
@@ -29,44 +29,44 @@ def calendar_distribution(ev: DataFrame, parts: Sequence[str] = CALENDAR_PARTS)
     )
 
 
+def _fences(ev: DataFrame, col: str) -> dict:
+    """Quartiles, IQR and the 1.5·IQR fences of ``col``, as one collected row."""
+    q = exact_quantiles(ev, col, [0.25, 0.5, 0.75], ["q1", "median", "q3"]).collect()[0].asDict()
+    iqr = None if q["q1"] is None else q["q3"] - q["q1"]
+    return {**q, "iqr": iqr,
+            "lower_fence": None if iqr is None else q["q1"] - 1.5 * iqr,
+            "upper_fence": None if iqr is None else q["q3"] + 1.5 * iqr}
+
+
+def _double(value) -> Column:
+    return F.lit(value).cast("double")
+
+
 def box_summary(ev: DataFrame, col: str = LABEL) -> DataFrame:
-    """Quartiles, fences, whiskers and outlier count of ``col`` over rows."""
-    q = exact_quantiles(ev, col, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
-    q = q.withColumn("iqr", F.col("q3") - F.col("q1")).withColumns(
-        {
-            "lower_fence": F.col("q1") - 1.5 * F.col("iqr"),
-            "upper_fence": F.col("q3") + 1.5 * F.col("iqr"),
-        }
-    )
+    """Quartiles, fences, whiskers and outlier count of ``col`` over rows.
+
+    The quartiles are one row; they reach the tail pass as literals, so the
+    whiskers and outliers take one more aggregation over the rows.
+    """
+    f = _fences(ev, col)
     v = F.col(col)
-    inside = (v >= F.col("lower_fence")) & (v <= F.col("upper_fence"))
-    # q is one row: crossing it with the rows is a broadcast of a proven size.
-    tails = (
-        ev.select(col)
-        .filter(v.isNotNull())
-        .crossJoin(F.broadcast(q.select("lower_fence", "upper_fence")))
-        .agg(
-            F.min(F.when(inside, v)).alias("lower_whisker"),
-            F.max(F.when(inside, v)).alias("upper_whisker"),
-            F.count_if(~inside).alias("outliers"),
-        )
-    )
-    return q.crossJoin(tails).select(
-        "n", "q1", "median", "q3", "iqr", "lower_fence", "upper_fence",
-        "lower_whisker", "upper_whisker", "outliers",
+    inside = (v >= _double(f["lower_fence"])) & (v <= _double(f["upper_fence"]))
+    return ev.filter(v.isNotNull()).agg(
+        F.lit(f["n"]).cast("bigint").alias("n"),
+        *[_double(f[k]).alias(k) for k in ("q1", "median", "q3", "iqr", "lower_fence", "upper_fence")],
+        F.min(F.when(inside, v)).alias("lower_whisker"),
+        F.max(F.when(inside, v)).alias("upper_whisker"),
+        F.count_if(~inside).alias("outliers"),
     )
 
 
 def outlier_rows(ev: DataFrame, col: str = LABEL) -> DataFrame:
     """Rows whose ``col`` lies strictly outside the box-plot fences."""
-    fences = box_summary(ev, col).select("lower_fence", "upper_fence")
+    f = _fences(ev, col)
+    lo, hi = _double(f["lower_fence"]), _double(f["upper_fence"])
     v = F.col(col)
-    return (
-        ev.filter(v.isNotNull())
-        .crossJoin(F.broadcast(fences))
-        .filter((v < F.col("lower_fence")) | (v > F.col("upper_fence")))
-        .select("event_seq", "user_session", col, "lower_fence", "upper_fence")
-    )
+    return ev.filter(v.isNotNull() & ((v < lo) | (v > hi))).select(
+        "event_seq", "user_session", col, lo.alias("lower_fence"), hi.alias("upper_fence"))
 
 
 def target_mean_by(ev: DataFrame, keys: Sequence[str], col: str = LABEL) -> DataFrame:
@@ -80,16 +80,12 @@ def target_mean_by(ev: DataFrame, keys: Sequence[str], col: str = LABEL) -> Data
 def above_average_groups(ev: DataFrame, keys: Sequence[str], col: str = LABEL) -> DataFrame:
     """Groups whose mean label is strictly above the plain mean of group means.
 
-    The threshold weighs each group once (not each row).  It is one row, so
-    attaching it is a broadcast of a proven size rather than a shuffle.
+    The threshold weighs each group once (not each row).  It is a single
+    number, collected and applied as a literal.
     """
     means = target_mean_by(ev, keys, col).filter(F.col(col).isNotNull())
-    threshold = means.agg(F.avg(col).alias("threshold"))
-    return (
-        means.crossJoin(F.broadcast(threshold))
-        .filter(F.col(col) > F.col("threshold"))
-        .select(*keys, col, "threshold")
-    )
+    threshold = _double(means.agg(F.avg(col)).collect()[0][0])
+    return means.filter(F.col(col) > threshold).select(*keys, col, threshold.alias("threshold"))
 
 
 def high_value_pivot(ev: DataFrame, col: str = LABEL) -> DataFrame:

@@ -75,7 +75,5 @@ def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float], names: Sequ
         F.max("n").alias("n"),
         *[F.max(F.when(F.col("q") == name, F.col("qv"))).alias(name) for name in names],
     )
-    # Empty input: still one row, with n = 0 and null quantiles.
-    return total.select(F.coalesce("n", F.lit(0)).cast("bigint").alias("n")).crossJoin(
-        wide.drop("n")
-    )
+    # A global aggregate always yields one row: empty input gives n = 0 and null quantiles.
+    return wide.select(F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), *names)
