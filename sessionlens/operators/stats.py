@@ -10,6 +10,7 @@ boundaries are: they only balance the work.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -49,31 +50,26 @@ def ranked_values(df: DataFrame, col: str, buckets: int = DEFAULT_BUCKETS) -> Da
 
 
 def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float], names: Sequence[str]) -> DataFrame:
-    """One row: ``n`` and each quantile by linear interpolation at ``p·(n−1)``."""
+    """One row: ``n`` and each quantile by linear interpolation at ``p·(n−1)``.
+
+    Only the total count reaches the driver; the target ranks follow from it,
+    and one aggregation over the ranked values picks the values at those ranks.
+    """
     ranked = ranked_values(df, col)
-    total = ranked.agg(F.sum("c").alias("n"))
-    targets = []
+    n = int(ranked.agg(F.sum("c")).collect()[0][0] or 0)
+
+    def at(k: int):
+        hit = (F.col("lo_rank") <= F.lit(k)) & (F.col("hi_rank") >= F.lit(k))
+        return F.max(F.when(hit, F.col("value")))
+
+    picks = []
     for p, name in zip(probs, names):
-        pos = F.lit(float(p)) * (F.col("n") - 1)
-        targets.append(F.struct(F.lit(name).alias("q"), F.floor(pos).alias("k0"),
-                                (pos - F.floor(pos)).alias("frac")))
-    tgt = total.select("n", F.inline(F.array(*targets)))
-    tgt = tgt.withColumn("k1", F.least(F.col("k0") + 1, F.col("n") - 1))
-    # The target table has one row per quantile: a proven tiny broadcast.
-    hits = ranked.join(
-        F.broadcast(tgt),
-        ((F.col("k0") >= F.col("lo_rank")) & (F.col("k0") <= F.col("hi_rank")))
-        | ((F.col("k1") >= F.col("lo_rank")) & (F.col("k1") <= F.col("hi_rank"))),
-    )
-    picked = hits.groupBy("q", "n", "frac").agg(
-        F.max(F.when((F.col("k0") >= F.col("lo_rank")) & (F.col("k0") <= F.col("hi_rank")),
-                     F.col("value"))).alias("v0"),
-        F.max(F.when((F.col("k1") >= F.col("lo_rank")) & (F.col("k1") <= F.col("hi_rank")),
-                     F.col("value"))).alias("v1"),
-    ).withColumn("qv", F.col("v0") + F.col("frac") * (F.col("v1") - F.col("v0")))
-    wide = picked.groupBy().agg(
-        F.max("n").alias("n"),
-        *[F.max(F.when(F.col("q") == name, F.col("qv"))).alias(name) for name in names],
-    )
+        if n == 0:
+            picks.append(F.lit(None).cast("double").alias(name))
+            continue
+        pos = float(p) * (n - 1)
+        k0 = math.floor(pos)
+        k1 = min(k0 + 1, n - 1)
+        picks.append((at(k0) + F.lit(pos - k0) * (at(k1) - at(k0))).alias(name))
     # A global aggregate always yields one row: empty input gives n = 0 and null quantiles.
-    return wide.select(F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), *names)
+    return ranked.agg(F.lit(n).cast("bigint").alias("n"), *picks)
