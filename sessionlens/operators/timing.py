@@ -9,6 +9,10 @@ from sessionlens import sql
 
 # Target rows per ordered block when a computation follows delivery order.
 ROWS_PER_BLOCK = 1 << 20
+# Sessions with more rows than this are split into time-range blocks, at most
+# this many per session, before their rows are ordered.
+HOT_SESSION_ROWS = 1 << 20
+HOT_SESSION_BLOCKS = 256
 
 
 def seconds_between(start: Column, end: Column) -> Column:
@@ -16,23 +20,67 @@ def seconds_between(start: Column, end: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", start, end).cast("double") / 1e6
 
 
-def event_gaps(ev: DataFrame) -> DataFrame:
+def previous_times(ev: DataFrame, hot_rows: int = HOT_SESSION_ROWS) -> DataFrame:
+    """Session rows with ``prev_time``: the time of the session's previous row.
+
+    Rows are ordered by event_time, ties by event_seq; a session's first row
+    has a null ``prev_time``.  Sessions of at most ``hot_rows`` rows form one
+    block.  Larger sessions are cut into up to ``HOT_SESSION_BLOCKS`` blocks
+    of time ranges at approximate quantiles of their own times, so no task
+    sorts a whole hot session.  Equal times share a block, so the order
+    inside and across blocks is exact; each block's first row takes the
+    latest time of the session's previous block from a table with one row
+    per block.
+    """
+    rows = ev.filter(F.col("user_session").isNotNull()).select("event_seq", "user_session", "event_time")
+    hot = rows.groupBy("user_session").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > hot_rows)
+    probs = [i / HOT_SESSION_BLOCKS for i in range(1, HOT_SESSION_BLOCKS)]
+    edges = (
+        rows.join(hot.select("user_session"), "user_session", "left_semi")
+        .groupBy("user_session")
+        .agg(F.array_distinct(F.percentile_approx("event_time", probs, 10000)).alias("_edges"))
+    )
+    blocked = (
+        rows.join(edges, "user_session", "left")
+        .withColumn("_hot", F.col("_edges").isNotNull())
+        .withColumn("_block", F.coalesce(
+            F.size(F.filter("_edges", lambda e: e < F.col("event_time"))), F.lit(0)))
+        .drop("_edges")
+        .repartition("user_session", "_block")
+    )
+    w = Window.partitionBy("user_session", "_block").orderBy("event_time", "event_seq")
+    blocked = blocked.withColumn("prev_time", F.lag("event_time").over(w))
+    # Only hot sessions have more than one block, so only their rows feed
+    # the per-block table, which stays small and is joined back cheaply.
+    before = (
+        blocked.filter("_hot").groupBy("user_session", "_block").agg(F.max("event_time").alias("_bmax"))
+        .withColumn("_before", F.lag("_bmax").over(Window.partitionBy("user_session").orderBy("_block")))
+        .filter(F.col("_before").isNotNull())
+        .select("user_session", "_block", "_before")
+    )
+    return (
+        blocked.join(before, ["user_session", "_block"], "left")
+        .withColumn("prev_time", F.coalesce("prev_time", "_before"))
+        .select("event_seq", "user_session", "event_time", "prev_time")
+    )
+
+
+def event_gaps(ev: DataFrame, hot_rows: int = HOT_SESSION_ROWS) -> DataFrame:
     """Seconds since the previous event of the session, in time order.
 
     Rows are ordered by event_time, ties by event_seq; the first row of a
-    session has a null gap.  The window is partitioned by session, so each
-    task sorts whole sessions only.
+    session has a null gap.  See :func:`previous_times` for how hot sessions
+    are split.
     """
-    w = Window.partitionBy("user_session").orderBy("event_time", "event_seq")
-    return ev.filter(F.col("user_session").isNotNull()).select(
+    return previous_times(ev, hot_rows).select(
         "event_seq", "user_session", "event_time",
-        seconds_between(F.lag("event_time").over(w), F.col("event_time")).alias("gap_seconds"),
+        seconds_between(F.col("prev_time"), F.col("event_time")).alias("gap_seconds"),
     )
 
 
-def session_gap_stats(ev: DataFrame) -> DataFrame:
+def session_gap_stats(ev: DataFrame, hot_rows: int = HOT_SESSION_ROWS) -> DataFrame:
     """Mean and sample standard deviation of a session's gaps; undefined is 0."""
-    return event_gaps(ev).groupBy("user_session").agg(
+    return event_gaps(ev, hot_rows).groupBy("user_session").agg(
         F.coalesce(F.avg("gap_seconds"), F.lit(0.0)).alias("gap_mean"),
         F.coalesce(F.stddev_samp("gap_seconds"), F.lit(0.0)).alias("gap_std"),
     )
@@ -48,16 +96,11 @@ def session_duration(ev: DataFrame) -> DataFrame:
     )
 
 
-def session_timing(ev: DataFrame) -> DataFrame:
-    """Gap mean, gap deviation and duration per session, from one window pass."""
-    w = Window.partitionBy("user_session").orderBy("event_time", "event_seq")
-    gaps = ev.filter(F.col("user_session").isNotNull()).select(
-        "user_session", "event_time",
-        seconds_between(F.lag("event_time").over(w), F.col("event_time")).alias("gap"),
-    )
-    return gaps.groupBy("user_session").agg(
-        F.coalesce(F.avg("gap"), F.lit(0.0)).alias("gap_mean"),
-        F.coalesce(F.stddev_samp("gap"), F.lit(0.0)).alias("gap_std"),
+def session_timing(ev: DataFrame, hot_rows: int = HOT_SESSION_ROWS) -> DataFrame:
+    """Gap mean, gap deviation and duration per session, from one pass over the gaps."""
+    return event_gaps(ev, hot_rows).groupBy("user_session").agg(
+        F.coalesce(F.avg("gap_seconds"), F.lit(0.0)).alias("gap_mean"),
+        F.coalesce(F.stddev_samp("gap_seconds"), F.lit(0.0)).alias("gap_std"),
         seconds_between(F.min("event_time"), F.max("event_time")).alias("duration_seconds"),
     )
 

@@ -38,3 +38,28 @@ def test_late_events_across_blocks_match_brute_force(spark):
         prior = t if prior is None or t > prior else prior
     assert got == expected
     assert timing.late_events(df.filter(F.lit(False)), rows_per_block=50).count() == 0
+
+
+@pytest.mark.parametrize("hot_rows", [10, 1 << 20])
+def test_event_gaps_with_split_hot_session_match_brute_force(spark, hot_rows):
+    rng = np.random.default_rng(3)
+    t0 = dt.datetime(2025, 6, 1)
+    rows, seq = [], 0
+    # One session with most rows and many equal times, a few small ones, a lone row, a null session.
+    for session, n in (("HOT", 3000), ("A", 7), ("B", 2), ("C", 1), (None, 4)):
+        for _ in range(n):
+            seq += 1
+            rows.append((seq, session, t0 + dt.timedelta(seconds=int(rng.integers(0, 400)))))
+    df = spark.createDataFrame(rows, "event_seq long, user_session string, event_time timestamp_ntz")
+    got = {r["event_seq"]: r["gap_seconds"] for r in timing.event_gaps(df.repartition(5), hot_rows).collect()}
+    expected = {}
+    for session in ("HOT", "A", "B", "C"):
+        ordered = sorted((t, s) for s, u, t in rows if u == session)
+        for i, (t, s) in enumerate(ordered):
+            expected[s] = None if i == 0 else (t - ordered[i - 1][0]).total_seconds()
+    assert got == expected
+    stats_rows = {r["user_session"]: r for r in timing.session_timing(df, hot_rows).collect()}
+    hot_gaps = [g for s, g in expected.items() if g is not None and rows[s - 1][1] == "HOT"]
+    assert stats_rows["HOT"]["gap_mean"] == pytest.approx(np.mean(hot_gaps), rel=1e-12)
+    assert stats_rows["HOT"]["gap_std"] == pytest.approx(np.std(hot_gaps, ddof=1), rel=1e-9)
+    assert stats_rows["C"]["gap_mean"] == 0.0 and stats_rows["C"]["gap_std"] == 0.0
