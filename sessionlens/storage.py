@@ -2,8 +2,8 @@
 
 Jobs write intermediate tables and model artefacts under the folder the
 cluster names in ``spark.checkpoint.dir`` (a shared, fault-tolerant file
-system on a real cluster).  Only when the session has none, as in local
-tests, is a fresh scratch folder created and registered.
+system on a real cluster).  Only a single-machine session without one, as in
+local tests, gets a fresh scratch folder.
 """
 
 from __future__ import annotations
@@ -13,21 +13,37 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a new scratch folder if unset."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    """The session's checkpoint folder.
+
+    A cluster must name a shared folder in ``spark.checkpoint.dir``; without
+    one this raises.  A single-machine session gets a new scratch folder.
+    """
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="sessionlens-")
-        spark.conf.set("spark.checkpoint.dir", path)
-        spark.sparkContext.setCheckpointDir(path)
+        context.setCheckpointDir(path)
+        path = context.getCheckpointDir()
     return path.rstrip("/")
 
 
+def stored(df: DataFrame, kind: str) -> DataFrame:
+    """Write ``df`` as Parquet in a new shared folder and return the table read back.
+
+    This cuts the lineage: later jobs reread the files instead of recomputing,
+    also when executors are lost.
+    """
+    path = run_dir(df.sparkSession, kind)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def data_fingerprint(*paths: str) -> str:
     """Short stable key for a set of input paths (path, size and mtime when local).
 
