@@ -49,9 +49,9 @@ class Level:
         self.weighted = self.block
         self.odds = np.zeros(len(self.keys))
 
-    def estimates(self, bits: np.ndarray) -> np.ndarray:
-        """What this depth alone predicts for each decision's bit."""
-        ones = (self.ones[self.of] + 0.5) / (self.total[self.of] + 1)
+    def estimates(self, of: np.ndarray, bits: np.ndarray) -> np.ndarray:
+        """What this depth alone predicts for bits in the contexts numbered ``of``."""
+        ones = (self.ones[of] + 0.5) / (self.total[of] + 1)
         return np.where(bits == 1, ones, 1 - ones)
 
     def weigh(self, deeper: np.ndarray) -> None:
@@ -60,9 +60,9 @@ class Level:
         self.weighted = np.logaddexp(self.block, deeper) - np.log(2)
 
 
-def mixed(level: Level, bits: np.ndarray, deeper: np.ndarray, seen: np.ndarray) -> np.ndarray:
+def mixed(level: Level, of: np.ndarray, bits: np.ndarray, deeper: np.ndarray, seen: np.ndarray) -> np.ndarray:
     """Predictions of a depth and all below it; where nothing deeper was ``seen``, the depth's own."""
-    own, odds = level.estimates(bits), level.odds[level.of]
+    own, odds = level.estimates(of, bits), level.odds[of]
     return np.where(seen, (odds * own + deeper) / (odds + 1), own)
 
 
@@ -80,9 +80,9 @@ def subtree(strings: np.ndarray, counts: np.ndarray, top: int) -> tuple[np.ndarr
         context = strings >> (8 * (DEPTH + 1 - depth))
         level = Level(((context << 8)[:, None] | nodes).ravel(), bits, repeated)
         if below is None:
-            prediction = level.estimates(bits)
+            prediction = level.estimates(level.of, bits)
         else:
             level.weigh(np.bincount(level.of[below.first], below.weighted, minlength=len(level.keys)))
-            prediction = mixed(level, bits, prediction, seen)
+            prediction = mixed(level, level.of, bits, prediction, seen)
         seen, below = level.total[level.of] > 0, level
     return prediction.reshape(-1, 8), seen.reshape(-1, 8), below

@@ -24,6 +24,8 @@ from sessionlens.storage import stored
 #: Bytes of text in a chunk.
 CHUNK = 32_000_000
 STRING, WORD = 0, 1
+#: Depth of the contexts whose strings are weighed together in a task; shallower ones are few enough to share.
+TOP = 3
 #: Bits that a string leaves free in a long, for the number of a text.
 OWNER_BITS = 63 - 8 * (DEPTH + 1)
 
@@ -116,12 +118,12 @@ def _total(table: pa.Table) -> pa.Table:
 
 
 def _by_context(batches):
-    """Deal counted strings by the two bytes nearest before the last."""
+    """Deal counted strings by the bytes nearest before the last."""
     for batch in batches:
         keys, counts = (batch[c].flatten().to_numpy(zero_copy_only=False) for c in ("keys", "counts"))
         order = np.argsort(keys)
         keys, counts = keys[order], counts[order]
-        context, n = np.unique(keys >> (8 * (DEPTH - 1)), return_counts=True)
+        context, n = np.unique(keys >> (8 * (DEPTH + 1 - TOP)), return_counts=True)
         ends = np.cumsum(n)
         yield pa.RecordBatch.from_arrays([pa.array(context), _lists(keys, ends), _lists(counts, ends)], ["context", "keys", "counts"])
 
@@ -130,30 +132,40 @@ _TREE = "keys array<long>, seen array<boolean>, predicted array<double>, nodes a
 
 
 def _grow(table: pa.Table) -> pa.Table:
-    """Predictions of depth 2 and below for all strings of one two-byte context."""
+    """Predictions of depth ``TOP`` and below for all strings of one context of that depth."""
     keys, counts = _tally(_flat(table["keys"]), _flat(table["counts"]))
-    predicted, seen, top = subtree(keys, counts, 2)
+    predicted, seen, top = subtree(keys, counts, TOP)
     columns = [keys, seen.ravel(), predicted.ravel(), top.keys, top.ones, top.total, top.weighted]
     return pa.table([_lists(c, np.array([len(c)])) for c in columns], [c.split()[0] for c in _TREE.split(", ")])
 
 
+def _shallower(nodes: np.ndarray) -> np.ndarray:
+    """The same nodes in the context without its farthest byte."""
+    return (nodes >> 16 << 8) | (nodes & 255)
+
+
 class Crown:
-    """The contexts of no and of one byte: at most 257 for each of 255 nodes."""
+    """The contexts of fewer than ``TOP`` bytes: at most 65,793 for each of 255 nodes."""
 
     def __init__(self, nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, weighted: np.ndarray) -> None:
         bits, counts = np.repeat([0, 1], len(nodes)), np.concatenate([zeros, ones])
-        self.one = Level(np.tile(nodes, 2), bits, counts)
-        self.one.weigh(np.bincount(self.one.of[: len(nodes)], weighted, minlength=len(self.one.keys)))
-        self.none = Level(np.tile(nodes & 255, 2), bits, counts)
-        self.none.weigh(np.bincount(self.none.of[self.one.first], self.one.weighted, minlength=len(self.none.keys)))
+        self.levels: list[Level] = []
+        groups, first = np.tile(nodes, 2), np.arange(len(nodes))
+        for _ in range(TOP):
+            level = Level(groups, bits, counts)
+            level.weigh(np.bincount(level.of[first], weighted, minlength=len(level.keys)))
+            self.levels.append(level)
+            groups, first, weighted = _shallower(groups), level.first, level.weighted
 
     def predict(self, keys: np.ndarray, deeper: np.ndarray, seen: np.ndarray) -> np.ndarray:
         """Log10 probability of the last byte of each string, mixed over all depths."""
         nodes, bits = decisions(keys & 255)
-        nodes, bits = (((keys >> (8 * DEPTH)) << 8)[:, None] | nodes).ravel(), bits.ravel()
-        for level, group in ((self.one, nodes), (self.none, nodes & 255)):
-            level.of = np.searchsorted(level.keys, group)
-            deeper, seen = mixed(level, bits, deeper, seen), level.total[level.of] > 0
+        context = keys >> (8 * (DEPTH + 2 - TOP))
+        groups, bits = ((context << 8)[:, None] | nodes).ravel(), bits.ravel()
+        for level in self.levels:
+            of = np.searchsorted(level.keys, groups)
+            deeper, seen = mixed(level, of, bits, deeper, seen), level.total[of] > 0
+            groups = _shallower(groups)
         return np.log10(deeper).reshape(-1, 8).sum(1)
 
 
@@ -251,7 +263,7 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
 
 
 def _with_crown(tree: DataFrame, buckets: int) -> DataFrame:
-    """Mix in the two shallowest depths and deal the strings' final values by hash bucket."""
+    """Mix in the shallowest depths and deal the strings' final values by hash bucket."""
     node = (F.shiftright("node.nodes", 16) * 256 + F.col("node.nodes") % 256).alias("node")
     flat = tree.select(F.explode(F.arrays_zip("nodes", "ones", "total", "weighted")).alias("node"))
     sums = flat.groupBy(node).agg(

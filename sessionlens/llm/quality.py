@@ -17,12 +17,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
 
-from sessionlens.llm.texts import Texts, annotate, chunks, documents, packed, scrambled
+from sessionlens.llm.sampling import sampled
+from sessionlens.llm.texts import Texts, annotate, chunks, documents, packed, scrambled, words
 
 GOOD, BAD, SILENT = 1, 0, 2
 #: Hashed features of the linear scorer.
 FEATURES = 1 << 16
-#: Texts at most on which the scorer's offset and scale are fit.
+#: Texts, about, at most on which the scorer's offset and scale are fit.
 FIT_ROWS = 50_000
 
 _BYTES = np.arange(256)
@@ -42,6 +43,7 @@ HEURISTICS = (
     ("bare_signs", 0.05, 0.20),
     ("words", 40, 5),
     ("words_per_line", 8, 2),
+    ("repeated_words", 0.02, 0.20),
     ("repeated_lines", 0.10, 0.40),
 )
 
@@ -59,23 +61,28 @@ def measures(texts: Texts) -> dict[str, np.ndarray]:
     starts = inside & np.concatenate([[True], space[:-1]])[: len(data)]
     starts[offsets[:-1][offsets[:-1] < len(data)]] = inside[offsets[:-1][offsets[:-1] < len(data)]]
     at = np.flatnonzero(starts)
-    words = np.maximum(_sums(starts, offsets), 1)
+    total = np.maximum(_sums(starts, offsets), 1)
     lengths = np.add.reduceat(inside, at) if len(at) else np.zeros(0)
     short = np.zeros(len(data), bool)
     short[at[(lengths <= 3) & _LETTER[data[at]]]] = True
     bare = np.zeros(len(data), bool)
     bare[at[~_LETTER[data[at]] & ~_DIGIT[data[at]]]] = True
     letters, characters = np.maximum(_sums(_LETTER[data], offsets), 1), np.maximum(_sums(inside, offsets), 1)
+    found = words(texts)
+    again = np.concatenate([[0], np.cumsum(found.hashes[1:] == found.hashes[:-1])])
+    last = np.maximum(found.firsts[1:] - 1, 0)
+    stutter = np.where(np.diff(found.firsts) > 1, again[last] - again[np.minimum(found.firsts[:-1], last)], 0)
     lines = [t.split("\n") for t in texts.strings()]
     return {
         "symbols": _sums(_SYMBOL[data], offsets) / characters,
         "capitals": _sums(_UPPER[data], offsets) / letters,
         "digits": _sums(_DIGIT[data], offsets) / characters,
-        "exclamations": _sums(data == 33, offsets) / words,
-        "short_words": _sums(short, offsets) / words,
-        "bare_signs": _sums(bare, offsets) / words,
-        "words": words,
-        "words_per_line": words / np.array([len(x) for x in lines]),
+        "exclamations": _sums(data == 33, offsets) / total,
+        "short_words": _sums(short, offsets) / total,
+        "bare_signs": _sums(bare, offsets) / total,
+        "words": total,
+        "words_per_line": total / np.array([len(x) for x in lines]),
+        "repeated_words": stutter / total,
         "repeated_lines": np.array([1 - len(set(x)) / len(x) for x in lines]),
     }
 
@@ -180,14 +187,14 @@ def learn_quality(docs: DataFrame, text: str = "text") -> tuple[LabelModel, Scor
     counts = np.full((2, FEATURES), 1e-2)
     counts[:, sums["feature"].to_numpy()] += np.stack([sums["bad"].to_numpy(), sums["good"].to_numpy()])
     rates = np.log(counts / counts.sum(1, keepdims=True))
-    return model, _calibrated(rows, model, Scorer(rates[1] - rates[0]))
+    return model, _calibrated(rows, int(cast["count"].to_numpy().sum()), model, Scorer(rates[1] - rates[0]))
 
 
-def _calibrated(rows: DataFrame, model: LabelModel, scorer: Scorer) -> Scorer:
+def _calibrated(rows: DataFrame, total: int, model: LabelModel, scorer: Scorer) -> Scorer:
     """Fit the scorer's offset and scale to the label model's probabilities by Newton's method."""
     fields = StructType([StructField("margin", DoubleType()), StructField("good", DoubleType())])
     work = lambda: lambda texts: [pa.array(scorer.margins(texts)), pa.array(model.posterior(votes(texts)))]
-    sample = annotate(rows.orderBy(F.xxhash64("text")).limit(FIT_ROWS), work, fields, "text", []).toArrow()
+    sample = annotate(rows.filter(sampled(FIT_ROWS, total, "text")), work, fields, "text", []).toArrow()
     x = np.stack([np.ones(sample.num_rows), sample["margin"].to_numpy()], 1)
     good, beta = sample["good"].to_numpy(), np.array([0.0, 1.0])
     for _ in range(50):

@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 from sessionlens.llm.components import components
 from sessionlens.llm.forest import spanning_forest
 from sessionlens.llm.multi_index import MultiIndex, fit, unit_vectors
+from sessionlens.llm.sampling import sampled
 from sessionlens.storage import stored
 
 COSINE = 0.98
 #: Expected share of links at exactly the threshold that the search finds.
 RECALL = 0.995
-#: Vectors that the codebooks are fit on; they depend on nothing else.
+#: Vectors, about, that the codebooks are fit on; they depend on nothing else.
 SAMPLE = 20_000
 #: Vectors per cell and label that the codebook size aims at, and rows of a compared block.
 CELL, BLOCK = 256, 1024
@@ -115,7 +116,7 @@ def similar_vectors(
         if group["width"] < 2:
             continue
         same = usable.filter(F.col("width") == group["width"]).select("id", "label", "unit")
-        sample = same.orderBy(F.xxhash64("id")).limit(SAMPLE).toArrow()
+        sample = same.filter(sampled(SAMPLE, group["n"], "id")).toArrow()
         codewords = min(CODEWORDS, math.ceil(math.sqrt(group["n"] / group["labels"] / CELL)) + 1)
         index = fit(unit_vectors(_matrix(sample["unit"])), codewords, cosine, recall)
         found.append(_linked(same, index, cosine))

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from sessionlens.llm.sampling import sampled
 from sessionlens.llm.texts import Texts, annotate, documents
 from sessionlens.storage import stored
 
@@ -37,8 +38,8 @@ EVIDENCE = 24.0
 WEIGHT = 1.5
 #: Entries of the lexicon at most, strongest evidence first, so that a task can hold it.
 ENTRIES = 50_000
-#: Labelled texts at most on which the curve's parameters are fit.
-FIT_ROWS = 100_000
+#: Labelled texts, about, at most on which the lexicon is learned and on which the curve is fit.
+LEARN_ROWS, FIT_ROWS = 400_000, 100_000
 
 
 def folded(text: Column) -> Column:
@@ -163,7 +164,7 @@ def _weighed(rows: DataFrame, draft: Lexicon, n: int, bad: int) -> Lexicon:
     hits = hits.filter(_evidence(F.col("bad"), F.col("n") - F.col("bad"), bad, n - bad) >= EVIDENCE / 2)
     odds = {r["term"]: math.log((r["bad"] + 0.5) / (bad + 1)) - math.log((r["n"] - r["bad"] + 0.5) / (n - bad + 1)) for r in hits.collect()}
     lexicon = Lexicon({t: w for t, w in sorted(odds.items()) if w >= WEIGHT}, draft.harmless)
-    sample = rows.orderBy(F.xxhash64("text")).limit(FIT_ROWS) if n > FIT_ROWS else rows
+    sample = rows.filter(sampled(FIT_ROWS, n, "text"))
     found = _loads(sample, lexicon, ["toxic"]).select("doc.toxic", "load", "words").toArrow()
     columns = [found[c].to_numpy().astype(float) for c in ("load", "words", "toxic")]
     lexicon.curve = _fit_curve(*columns)
@@ -203,8 +204,11 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def _learned(docs: DataFrame, data_dir: str) -> Lexicon:
+    """Learn from about ``LEARN_ROWS`` labels at most; being so few, they are sent to the texts."""
     labels = docs.sparkSession.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet").select("doc_id", "toxic")
-    return learn_lexicon(docs.filter(~held_out()).select("doc_id", "text").join(labels, "doc_id").select("text", "toxic"))
+    labels = labels.filter(~held_out() & F.col("toxic").isin(0, 1))
+    labels = F.broadcast(labels.filter(sampled(LEARN_ROWS, labels.count(), "doc_id")))
+    return learn_lexicon(docs.select("doc_id", "text").join(labels, "doc_id").select("text", "toxic"))
 
 
 def toxicity_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
