@@ -82,26 +82,48 @@ def _by_bucket(keys: np.ndarray, values: np.ndarray, buckets: int) -> tuple[np.n
     return some, _lists(keys[order], ends), _lists(values[order], ends)
 
 
-_ASKED = "chunk long, kind int, bucket long, keys array<long>, counts array<long>"
+def _inventory(batches, buckets: int) -> list[list[pa.Array]]:
+    """Distinct strings and words of some texts by hash bucket, with how often each occurs in training texts."""
+    parts = {STRING: [], WORD: []}
+    for batch in batches:
+        texts, learn = packed(batch["text"]), 1 - batch["held_out"].to_numpy(zero_copy_only=False).astype(np.int64)
+        for kind, (keys, owner) in ((STRING, strings(texts)), (WORD, _word_keys(texts))):
+            parts[kind].append(_tally_ones(keys, learn[owner]))
+    rows = []
+    for kind, found in parts.items():
+        keys, counts = _tally(*(np.concatenate(side) for side in zip(*found)))
+        some, keys, counts = _by_bucket(keys, counts, buckets)
+        rows.append([pa.array(np.full(len(some), kind, np.int32)), pa.array(some), keys, counts])
+    return rows
+
+
+_COUNTED = ["kind", "bucket", "keys", "counts"]
+
+
+def _count(buckets: int):
+    """Count the strings and words of a partition, a chunk at a time."""
+
+    def run(batches):
+        held, size = [], 0
+        for batch in chunks(batches, "text"):
+            held.append(batch)
+            size += len(packed(batch["text"]).data)
+            if size >= CHUNK:
+                yield from (pa.RecordBatch.from_arrays(row, _COUNTED) for row in _inventory(held, buckets))
+                held, size = [], 0
+        if held:
+            yield from (pa.RecordBatch.from_arrays(row, _COUNTED) for row in _inventory(held, buckets))
+
+    return run
 
 
 def _ask(buckets: int):
-    """A chunk's distinct strings and words, with how often each occurs in its training texts."""
+    """The distinct strings and words of a chunk."""
 
     def run(table: pa.Table) -> pa.Table:
-        parts = {STRING: [], WORD: []}
-        for batch in chunks(table.to_batches(), "text"):
-            texts, learn = packed(batch["text"]), batch["learn"].to_numpy(zero_copy_only=False).astype(np.int64)
-            for kind, (keys, owner) in ((STRING, strings(texts)), (WORD, _word_keys(texts))):
-                parts[kind].append(_tally_ones(keys, learn[owner]))
-        rows = []
-        for kind, found in parts.items():
-            keys, counts = _tally(*(np.concatenate(side) for side in zip(*found)))
-            some, keys, counts = _by_bucket(keys, counts, buckets)
-            n = len(some)
-            rows.append(pa.table([np.full(n, table["chunk"][0].as_py()), np.full(n, kind, np.int32), some, keys, counts],
-                                 ["chunk", "kind", "bucket", "keys", "counts"]))
-        return pa.concat_tables(rows)
+        found = _inventory(chunks(table.to_batches(), "text"), buckets)
+        chunk = table["chunk"][0].as_py()
+        return pa.concat_tables(pa.table([np.full(len(row[0]), chunk), *row[:3]], ["chunk", *_COUNTED[:3]]) for row in found)
 
     return run
 
@@ -128,14 +150,15 @@ def _by_context(batches):
         yield pa.RecordBatch.from_arrays([pa.array(context), _lists(keys, ends), _lists(counts, ends)], ["context", "keys", "counts"])
 
 
-_TREE = "keys array<long>, seen array<boolean>, predicted array<double>, nodes array<long>, ones array<double>, total array<double>, weighted array<double>"
+_TREE = "keys array<long>, predicted array<float>, nodes array<long>, ones array<double>, total array<double>, weighted array<double>"
 
 
 def _grow(table: pa.Table) -> pa.Table:
     """Predictions of depth ``TOP`` and below for all strings of one context of that depth."""
     keys, counts = _tally(_flat(table["keys"]), _flat(table["counts"]))
     predicted, seen, top = subtree(keys, counts, TOP)
-    columns = [keys, seen.ravel(), predicted.ravel(), top.keys, top.ones, top.total, top.weighted]
+    predicted = np.where(seen, predicted, np.nan).astype(np.float32)
+    columns = [keys, predicted.ravel(), top.keys, top.ones, top.total, top.weighted]
     return pa.table([_lists(c, np.array([len(c)])) for c in columns], [c.split()[0] for c in _TREE.split(", ")])
 
 
@@ -157,8 +180,9 @@ class Crown:
             self.levels.append(level)
             groups, first, weighted = _shallower(groups), level.first, level.weighted
 
-    def predict(self, keys: np.ndarray, deeper: np.ndarray, seen: np.ndarray) -> np.ndarray:
-        """Log10 probability of the last byte of each string, mixed over all depths."""
+    def predict(self, keys: np.ndarray, deeper: np.ndarray) -> np.ndarray:
+        """Log10 probability of the last byte of each string; ``deeper`` predictions are NaN where nothing was seen."""
+        seen = ~np.isnan(deeper)
         nodes, bits = decisions(keys & 255)
         context = keys >> (8 * (DEPTH + 2 - TOP))
         groups, bits = ((context << 8)[:, None] | nodes).ravel(), bits.ravel()
@@ -231,13 +255,9 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     content = F.coalesce(F.col(text).cast("string"), F.lit(""))
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), content.alias("text"), held_out.alias("held_out"))
     rows = rows.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n)))
-    ask = _ask(4 * n)
-    asked = stored(
-        rows.select("chunk", "text", (~F.col("held_out")).alias("learn")).groupBy("chunk").applyInArrow(lambda t: ask(t), _ASKED),
-        "model-questions",
-    )
-    counted = asked.groupBy("kind", "bucket").applyInArrow(_total, "kind int, bucket long, keys array<long>, counts array<long>")
-    counted = stored(counted, "model-counts")
+    lists = "kind int, bucket long, keys array<long>, counts array<long>"
+    counted = rows.select("text", "held_out").mapInArrow(_count(4 * n), lists)
+    counted = stored(counted.groupBy("kind", "bucket").applyInArrow(_total, lists), "model-counts")
 
     used = F.filter("counts", lambda c: c > 0)
     add = lambda values: F.aggregate(values, F.lit(0).cast("long"), lambda a, b: a + b)
@@ -245,7 +265,7 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     found, kinds = counted.filter(F.col("kind") == WORD).agg(F.sum(add("counts")), F.sum(F.size(used))).first()
     train_tokens, kinds = (found or 0) + learned, (kinds or 0) + (learned > 0)
     room = train_tokens + 0.1 * (kinds + 1)
-    frequency = F.transform("counts", lambda c: F.log10((c + 0.1) / F.lit(room)))
+    frequency = F.transform("counts", lambda c: F.log10((c + 0.1) / F.lit(room)).cast("double"))
     of_words = counted.filter(F.col("kind") == WORD).select("kind", "bucket", "keys", frequency.alias("values"))
 
     dealt = counted.filter(F.col("kind") == STRING).select("keys", "counts").mapInArrow(_by_context, "context long, keys array<long>, counts array<long>")
@@ -253,7 +273,10 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     of_strings = _with_crown(tree, 4 * n)
 
     value = of_words.unionByName(of_strings).withColumn("chunk", F.lit(None).cast("long"))
-    questions = asked.select("chunk", "kind", "bucket", "keys", F.lit(None).cast("array<double>").alias("values"))
+    # Both steps over a chunk's texts deal the same rows, so they share one shuffle.
+    ask = _ask(4 * n)
+    asked = rows.groupBy("chunk").applyInArrow(lambda table: ask(table), "chunk long, kind int, bucket long, keys array<long>")
+    questions = asked.withColumn("values", F.lit(None).cast("array<double>"))
     answers = questions.unionByName(value).groupBy("kind", "bucket").applyInArrow(_answer, "chunk long, kind int, keys array<long>, values array<double>")
     unseen, end = math.log10(0.1 / room) + 1e-12, math.log10((learned + 0.1) / room)
     score = _score(unseen, end)
@@ -273,12 +296,12 @@ def _with_crown(tree: DataFrame, buckets: int) -> DataFrame:
 
     def finish(batches):
         for batch in batches:
-            keys, predicted, seen = (batch[c].flatten().to_numpy(zero_copy_only=False) for c in ("keys", "predicted", "seen"))
-            some, keys, values = _by_bucket(keys, crown.value.predict(keys, predicted, seen), buckets)
+            keys, predicted = (batch[c].flatten().to_numpy(zero_copy_only=False) for c in ("keys", "predicted"))
+            some, keys, values = _by_bucket(keys, crown.value.predict(keys, predicted.astype(float)), buckets)
             kind = pa.array(np.full(len(some), STRING, np.int32))
             yield pa.RecordBatch.from_arrays([kind, pa.array(some), keys, values], ["kind", "bucket", "keys", "values"])
 
-    return tree.select("keys", "predicted", "seen").mapInArrow(finish, "kind int, bucket long, keys array<long>, values array<double>")
+    return tree.select("keys", "predicted").mapInArrow(finish, "kind int, bucket long, keys array<long>, values array<double>")
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
