@@ -20,6 +20,8 @@ from sessionlens.llm.texts import Texts, annotate, documents, packed, words
 WINDOW = 13
 #: Benchmark text that is searched, and held in memory, at a time.
 BLOCK_BYTES = 8_000_000
+#: Bytes of documents in a shard with an index of its own.
+SHARD_BYTES = 4_000_000
 
 _SPANS = ArrayType(StructType([StructField("first", LongType()), StructField("last", LongType())]))
 _RESULT = StructType(
@@ -127,7 +129,7 @@ def find_passages(
         phrases = docs.sparkSession.sparkContext.broadcast(Phrases([tuple(r) for r in part], window))
         last = b == blocks - 1
         work = lambda phrases=phrases: _matcher(phrases.value)
-        found = annotate(result, work, _RESULT, text if b == 0 else "text", keep if blocks == 1 else None)
+        found = annotate(result, work, _RESULT, text if b == 0 else "text", keep if blocks == 1 else None, SHARD_BYTES)
         result = found if b == 0 and last else _merged(found, b, text, last, docs.columns if keep is None else keep)
     covered = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"] + 1)
     return result.select(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from sessionlens.llm.texts import LOWER, WORD_BYTES, Texts, annotate, chunks, documents, packed, scrambled
+from sessionlens.storage import stored
 
 UNKNOWN = "und"
 SLOTS, HASHES = 1 << 21, 2
@@ -84,7 +85,7 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang") ->
     labelled = docs.select(F.col(text).cast("string").alias("text"), F.col(lang).cast("string").alias("lang"))
     labelled = labelled.filter("text is not null and lang is not null")
     counts = labelled.mapInArrow(_counted, "lang string, gram long, n long")
-    counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    counts = stored(counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")), "language-ngrams")
     totals = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     languages = sorted(totals)
     if len(languages) > 64:

@@ -1,7 +1,7 @@
 """Whole texts as byte arrays: the shared plumbing of the text operators.
 
 Text operators run as ``mapInArrow`` functions.  :func:`annotate` hands them the
-texts of a few megabytes at a time as one NumPy byte array, so per-character
+texts of about a megabyte at a time as one NumPy byte array, so per-character
 work is vectorised and memory stays bounded by the longest single text.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 1_000_000
 
 #: Bytes of words made of digits, letters and all characters beyond ASCII.
 WORD_BYTES = np.zeros(256, bool)
