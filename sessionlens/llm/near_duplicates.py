@@ -129,7 +129,8 @@ def near_duplicates(
     sizes = group.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     placed = group.join(sizes, "group").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     meets = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    texts = rows.join(placed, "id").select("id", "text", "group", "block", meets.alias("other"))
+    # Grouped texts grow with the corpus, so this join is a shuffle at every size.
+    texts = rows.join(placed.hint("merge"), "id").select("id", "text", "group", "block", meets.alias("other"))
     blocks = texts.groupBy("group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     compare = partial(_links, size=size, similarity=similarity, repeats=repeats)
     links = blocks.applyInArrow(lambda table: compare(table), "a long, b long")
