@@ -9,7 +9,7 @@ merge adds the pairs it creates to the index.
 from __future__ import annotations
 
 import json
-from heapq import heapify, heappop, heappush
+from heapq import heappop, heappush
 from itertools import chain
 
 import numpy as np
@@ -27,7 +27,9 @@ WORDS = (
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 #: Encoded words that a task remembers at most before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
+#: Bytes of text that are encoded together.
+PART_BYTES = 4_000_000
 
 
 def byte_characters() -> dict[str, int]:
@@ -37,6 +39,16 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def _apart(starts: list[int], after: np.ndarray) -> list[int]:
+    """Of pairs of one token with itself, in order, those that do not share a token with the one before."""
+    taken, kept = -1, []
+    for start in starts:
+        if start != taken:
+            kept.append(start)
+            taken = int(after[start])
+    return kept
+
+
 class BytePairs:
     """A byte-level BPE vocabulary, read from the text of a ``tokenizer.json`` file."""
 
@@ -47,15 +59,17 @@ class BytePairs:
         added = {t["content"]: t["id"] for t in parsed.get("added_tokens", [])}
         self.texts: dict[int, bytes] = {i: bytes(byte[c] for c in token) for token, i in vocabulary.items()}
         self.texts |= {i: token.encode() for token, i in added.items()}
-        self.special = {token: (i,) for token, i in added.items()}
-        self.single = [vocabulary[c] for c, _ in sorted(byte.items(), key=lambda entry: entry[1])]
+        self.special = {token: np.int32(i).tobytes() for token, i in added.items()}
+        self.single = np.array([vocabulary[c] for c, _ in sorted(byte.items(), key=lambda entry: entry[1])], np.int64)
         merges = [m if isinstance(m, list) else m.split(" ") for m in parsed["model"]["merges"]]
         self.merges = [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in merges]
-        self.ranks = {a << 32 | b: rank for rank, (a, b, _) in enumerate(self.merges)}
+        pairs = np.array([a << 32 | b for a, b, _ in self.merges], np.int64)
+        self.pair_ranks = np.argsort(pairs)
+        self.pairs = pairs[self.pair_ranks]
         self.words = regex.compile(WORDS)
         names = "|".join(regex.escape(t) for t in sorted(added, key=len, reverse=True))
         self.cuts = regex.compile(f"({names})") if added else None
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
 
     def _split(self, text: str) -> list[str]:
         if self.cuts is None or not self.cuts.search(text):
@@ -63,61 +77,65 @@ class BytePairs:
         parts = self.cuts.split(text)
         return list(chain.from_iterable([p] if i % 2 else self.words.findall(p) for i, p in enumerate(parts)))
 
-    def merge(self, words: list[str]) -> list[tuple[int, ...]]:
-        """Encode distinct words together by an index of pair positions."""
-        ranks, merges, single = self.ranks, self.merges, self.single
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Ranks of pairs of tokens; -1 where the vocabulary does not merge them."""
+        pairs = left << 32 | right
+        at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pairs, self.pair_ranks[at], -1)
+
+    def merge(self, words: list[str]) -> list[bytes]:
+        """Encode distinct words together by an index of pair positions; returns their ids as 32-bit integers."""
         raw = [word.encode("utf-8", "replace") for word in words]
-        ids = [single[b] for b in b"".join(raw)]
-        after = list(range(1, len(ids) + 1))
-        before = list(range(-1, len(ids) - 1))
-        firsts, at = [], 0
-        for word in raw:
-            firsts.append(at)
-            before[at] = -1
-            at += len(word)
-            after[at - 1] = -1
-        positions: dict[int, list[int]] = {}
-        for i, j in enumerate(after):
-            if j > 0 and (rank := ranks.get(ids[i] << 32 | ids[j])) is not None:
-                positions.setdefault(rank, []).append(i)
-        active = list(positions)
-        heapify(active)
+        lengths = np.array([len(word) for word in raw], np.int64)
+        # Words stand apart by a -1, which no pair contains; merged tokens leave a -2 behind.
+        ids = np.full(int(lengths.sum()) + len(words) + 1, -1, np.int64)
+        ids[np.arange(lengths.sum()) + np.repeat(np.arange(len(words)) + 1, lengths)] = self.single[np.frombuffer(b"".join(raw), np.uint8)]
+        after, before = np.arange(1, len(ids) + 1), np.arange(-1, len(ids) - 1)
+        positions: dict[int, list[np.ndarray]] = {}
+        active: list[int] = []
+
+        def index(starts: np.ndarray, ranks: np.ndarray) -> None:
+            starts, ranks = starts[ranks >= 0], ranks[ranks >= 0]
+            order = np.argsort(ranks, kind="stable")
+            starts, ranks = starts[order], ranks[order]
+            cuts = np.flatnonzero(ranks[1:] != ranks[:-1]) + 1
+            for rank, a, b in zip(ranks[[0, *cuts]].tolist() if len(ranks) else [], [0, *cuts.tolist()], [*cuts.tolist(), len(ranks)]):
+                if rank not in positions:
+                    positions[rank] = []
+                    heappush(active, rank)
+                positions[rank].append(starts[a:b])
+
+        index(np.arange(len(ids) - 1), self._ranks(ids[:-1], ids[1:]))
         while active:
             rank = heappop(active)
-            left, right, joined = merges[rank]
-            for i in sorted(positions.pop(rank)):
-                j = after[i]
-                if ids[i] != left or j < 0 or ids[j] != right:
-                    continue
-                ids[i], ids[j] = joined, -1
-                after[i] = k = after[j]
-                if k > 0:
-                    before[k] = i
-                    if (new := ranks.get(joined << 32 | ids[k])) is not None:
-                        if new not in positions:
-                            positions[new] = []
-                            heappush(active, new)
-                        positions[new].append(i)
-                h = before[i]
-                if h >= 0 and (new := ranks.get(ids[h] << 32 | joined)) is not None:
-                    if new not in positions:
-                        positions[new] = []
-                        heappush(active, new)
-                    positions[new].append(h)
-        ends = [*firsts[1:], len(ids)]
-        return [tuple(i for i in ids[a:b] if i >= 0) for a, b in zip(firsts, ends)]
+            left, right, joined = self.merges[rank]
+            found = positions.pop(rank)
+            at = np.unique(np.concatenate(found)) if len(found) > 1 else found[0]
+            at = at[(ids[at] == left) & (ids[after[at]] == right)]
+            if left == right:
+                at = np.array(_apart(at.tolist(), after), np.int64)
+            if not len(at):
+                continue
+            gone = after[at]
+            beyond = after[gone]
+            ids[at], ids[gone] = joined, -2
+            after[at], before[beyond] = beyond, at
+            index(np.concatenate([at, before[at]]), self._ranks(ids[np.concatenate([at, before[at]])], ids[np.concatenate([beyond, at])]))
+        ends = np.cumsum(ids >= 0)[np.flatnonzero(ids == -1)].tolist()
+        flat = ids[ids >= 0].astype(np.int32).tobytes()
+        return [flat[4 * a : 4 * b] for a, b in zip(ends, ends[1:])]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text; the vocabulary's special tokens are recognised in it."""
         split = [self._split(text) for text in texts]
-        new = list(set().union(*split).difference(self.known, self.special))
+        used = set().union(*split).difference(self.special)
+        new = list(used.difference(self.known))
         if len(self.known) + len(new) > REMEMBERED:
-            self.known = {}
-            new = list(set().union(*split).difference(self.special))
+            self.known, new = {}, list(used)
         self.known.update(zip(new, self.merge(new)))
         self.known.update(self.special)
         known = self.known.__getitem__
-        return [np.fromiter(chain.from_iterable(map(known, words)), np.int32) for words in split]
+        return [np.frombuffer(b"".join(map(known, words)), np.int32) for words in split]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of token ids; bytes that are no UTF-8 become replacement characters."""
@@ -153,7 +171,7 @@ def encode(docs: DataFrame, tokenizer_json: str, text: str = "text", keep: list[
 
         return run
 
-    return annotate(docs, work, StructType([StructField("ids", ArrayType(IntegerType()))]), text, keep)
+    return annotate(docs, work, StructType([StructField("ids", ArrayType(IntegerType()))]), text, keep, PART_BYTES)
 
 
 def decode(encoded: DataFrame, tokenizer_json: str, ids: str = "ids", keep: list[str] | None = None) -> DataFrame:
