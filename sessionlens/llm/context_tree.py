@@ -19,7 +19,7 @@ DEPTH = 5
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
     """Natural logarithm of the gamma function for x >= 1/2, by Stirling's series after a shift by eight."""
-    shift = np.zeros_like(x)
+    shift = np.zeros(x.shape)
     for i in range(8):
         shift += np.log(x + i)
     y = x + 8
