@@ -175,9 +175,8 @@ def learn_quality(docs: DataFrame, text: str = "text") -> tuple[LabelModel, Scor
         for part in chunks(batches, "text"):
             texts = packed(part["text"])
             hashed, owner = features(texts)
-            good = model.posterior(votes(texts)) / np.maximum(np.bincount(owner, minlength=len(texts)), 1)
-            bad = (1 - model.posterior(votes(texts))) / np.maximum(np.bincount(owner, minlength=len(texts)), 1)
-            sums += [np.bincount(hashed, side[owner], minlength=FEATURES) for side in (bad, good)]
+            good, each = model.posterior(votes(texts)), np.maximum(np.bincount(owner, minlength=len(texts)), 1)
+            sums += [np.bincount(hashed, (side / each)[owner], minlength=FEATURES) for side in (1 - good, good)]
         seen = np.flatnonzero(sums.any(0))
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(sums[0, seen]), pa.array(sums[1, seen])], ["feature", "bad", "good"])
 
