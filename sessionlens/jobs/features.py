@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionlens.jobs.common import table_path, test_events, train_events
-from sessionlens.operators import products, sessions, users
+from sessionlens.operators import carts, products, sessions, users
 from sessionlens.plans import features
-from sessionlens.sources.events import write_table
-from sessionlens.storage import artefact_dir, path_exists
+from sessionlens.schema import feature_columns
+from sessionlens.storage import artefact_dir, current, publish
 
 
 def product_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,8 +27,7 @@ def stored_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     test row sees never depend on the log being scored.
     """
     path = artefact_dir(spark, "product_conversion", table_path(data_dir, "train_events"))
-    write_table(products.product_conversion(train_events(spark, data_dir)), path)
-    return spark.read.parquet(path)
+    return publish(products.product_conversion(train_events(spark, data_dir)), path)
 
 
 def events_with_product_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,8 +99,7 @@ def train_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     stored_conversion(spark, data_dir)
     feats = features.session_features(train_events(spark, data_dir))
     path = artefact_dir(spark, "train_features", table_path(data_dir, "train_events"))
-    write_table(feats, path)
-    return spark.read.parquet(path)
+    return publish(feats, path)
 
 
 def test_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,16 +108,17 @@ def test_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = features.session_features(test_events(spark, data_dir), conv)
     path = artefact_dir(spark, "test_features", table_path(data_dir, "test_events"),
                         table_path(data_dir, "train_events"))
-    write_table(feats, path)
-    return spark.read.parquet(path)
+    return publish(feats, path)
+
+
+def _training_dir(spark: SparkSession, data_dir: str) -> str:
+    return artefact_dir(spark, "training_table", table_path(data_dir, "train_events"), settings=",".join(feature_columns()))
 
 
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train features plus the log-scaled label, written for diagnostics and training."""
     table = features.training_table(train_events(spark, data_dir))
-    path = artefact_dir(spark, "training_table", table_path(data_dir, "train_events"))
-    write_table(table, path)
-    return spark.read.parquet(path)
+    return publish(table, _training_dir(spark, data_dir))
 
 
 def stored_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +127,10 @@ def stored_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     Diagnostics and model jobs read the table the training-table job wrote
     for the same input files, rather than rolling the log up again.
     """
-    path = artefact_dir(spark, "training_table", table_path(data_dir, "train_events"))
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        return training_table(spark, data_dir)
-    return spark.read.parquet(path)
+    version = current(spark, _training_dir(spark, data_dir))
+    return spark.read.parquet(version) if version else training_table(spark, data_dir)
+
+
+def open_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products left in baskets over both logs."""
+    return carts.open_carts(train_events(spark, data_dir), test_events(spark, data_dir))

@@ -9,16 +9,14 @@ from sessionlens.jobs.common import raw_test, raw_train, table_path, train_event
 from sessionlens.operators.dedup import dedup_repeated_events as dedup
 from sessionlens.operators.profile import distinct_counts as distinct
 from sessionlens.operators.profile import profile_columns as profile
-from sessionlens.sources.events import load_events, quarantine_events, write_table
-from sessionlens.storage import artefact_dir
+from sessionlens.sources.events import load_events, quarantine_events
+from sessionlens.storage import artefact_dir, publish
 
 
 def _load(spark: SparkSession, raw: DataFrame, source: str, path: str) -> DataFrame:
     """Write the quarantine and the typed table of one log; return the typed table."""
-    write_table(quarantine_events(raw, source), artefact_dir(spark, f"quarantine_{source}", path))
-    typed_path = artefact_dir(spark, f"typed_{source}", path)
-    write_table(load_events(raw), typed_path)
-    return spark.read.parquet(typed_path)
+    publish(quarantine_events(raw, source), artefact_dir(spark, f"quarantine_{source}", path))
+    return publish(load_events(raw), artefact_dir(spark, f"typed_{source}", path))
 
 
 def load_train_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +36,7 @@ def quarantine_bad_events(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     path = artefact_dir(spark, "quarantine", table_path(data_dir, "train_events"),
                         table_path(data_dir, "test_events"))
-    write_table(rows, path)
-    return spark.read.parquet(path)
+    return publish(rows, path)
 
 
 def dedup_repeated_events(spark: SparkSession, data_dir: str) -> DataFrame:

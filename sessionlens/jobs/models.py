@@ -29,13 +29,13 @@ from sessionlens.sources.events import (
     write_predictions_csv,
     write_table,
 )
-from sessionlens.storage import artefact_dir, run_dir
+from sessionlens.storage import artefact_dir, current, new_version, publish, run_dir, set_current
 
 FEATURES = feature_columns()
 
 
 def model_dir(spark: SparkSession, data_dir: str) -> str:
-    return artefact_dir(spark, "session_value_model", table_path(data_dir, "train_events"))
+    return artefact_dir(spark, "session_value_model", table_path(data_dir, "train_events"), settings=",".join(FEATURES))
 
 
 def search_and_fit(table: DataFrame, out_dir: str, time_limit: float = models.DEFAULT_TIME_LIMIT,
@@ -54,12 +54,13 @@ def train_and_save(spark: SparkSession, data_dir: str, reuse: bool = True,
                    time_limit: float = models.DEFAULT_TIME_LIMIT) -> str:
     """Train, select and save the session-value model; return its folder.
 
-    With ``reuse`` a finished folder for the same labelled log is loaded
-    instead and the search is skipped.
+    With ``reuse`` the last finished model of the same labelled log is loaded
+    instead and the search is skipped.  A search that was stopped is never reused.
     """
-    out = model_dir(spark, data_dir)
-    if reuse and models.model_ready(spark, out):
-        return out
+    versions = model_dir(spark, data_dir)
+    if reuse and (finished := current(spark, versions)):
+        return finished
+    out = new_version(versions)
     table = training_table_job(spark, data_dir)
     conv = stored_conversion(spark, data_dir)
     write_table(conv, f"{out}/conversion")
@@ -71,7 +72,7 @@ def train_and_save(spark: SparkSession, data_dir: str, reuse: bool = True,
         [(m, s, m == selected) for m, s in scores], "model string, cv_mse double, selected boolean"
     )
     write_table(cands, f"{out}/candidates")
-    models.mark_ready(spark, out)
+    set_current(spark, versions, out)
     return out
 
 
@@ -96,8 +97,8 @@ KEY_COL = models.KEY
 
 
 def train_session_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Candidates with their out-of-fold MSE; the selected one is flagged."""
-    return spark.read.parquet(f"{train_and_save(spark, data_dir)}/candidates")
+    """Train anew; candidates with their out-of-fold MSE, the selected one flagged."""
+    return spark.read.parquet(f"{train_and_save(spark, data_dir, reuse=False)}/candidates")
 
 
 def train_regressors_cv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,17 +144,19 @@ def permutation_feature_importance(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def save_and_reload_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predictions of the trained model and of a copy reloaded in a new session."""
+    """Predictions of the model as trained in this run, and of its saved copy reloaded in a new session."""
     folder = train_and_save(spark, data_dir)
-    trained = load_predictor(spark, folder)
-    copy_dir = run_dir(spark, "predictor_copy")
-    trained.save(spark, copy_dir)
-    trained.save(spark, copy_dir)
+    chosen = load_predictor(spark, folder)
+    table = training_table_job(spark, data_dir).filter(F.col(LABEL).isNotNull())
+    trained = models.fit_candidate(chosen.name, table, FEATURES, LABEL)
+    trained.extra = chosen.extra
+    copy = run_dir(spark, "predictor_copy")
+    trained.save(spark, f"{copy}/predictor")
+    write_table(spark.read.parquet(f"{folder}/conversion"), f"{copy}/conversion")
+    log = test_events(spark, data_dir)
+    before = predict_values(trained, score_features(spark, folder, log)).withColumnRenamed("session_value", "before")
     fresh = spark.newSession()
-    reloaded = models.Predictor.load(fresh, copy_dir)
-    feats = score_features(spark, folder, test_events(spark, data_dir))
-    before = predict_values(trained, feats).withColumnRenamed("session_value", "before")
-    after = predict_values(reloaded, feats).withColumnRenamed("session_value", "after")
+    after = predict_values(load_predictor(fresh, copy), score_features(spark, copy, log)).withColumnRenamed("session_value", "after")
     return before.join(after, KEY_COL, "inner")
 
 
@@ -164,8 +167,8 @@ def predict_session_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _score_and_write(spark: SparkSession, folder: str, raw: DataFrame, data_dir: str) -> DataFrame:
-    write_table(quarantine_events(raw, "test"),
-                artefact_dir(spark, "quarantine_test", table_path(data_dir, "test_events")))
+    publish(quarantine_events(raw, "test"),
+            artefact_dir(spark, "quarantine_test", table_path(data_dir, "test_events")))
     feats = score_features(spark, folder, load_events(raw))
     out = run_dir(spark, "predictions")
     write_predictions_csv(predict_values(load_predictor(spark, folder), feats), out)
@@ -181,8 +184,8 @@ def score_test_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def end_to_end_submission(spark: SparkSession, data_dir: str, reuse: bool = True) -> DataFrame:
     """Raw logs in, prediction CSV out: load, validate, featurise, train or reuse, score."""
     train_raw = raw_train(spark, data_dir)
-    write_table(quarantine_events(train_raw, "train"),
-                artefact_dir(spark, "quarantine_train", table_path(data_dir, "train_events")))
+    publish(quarantine_events(train_raw, "train"),
+            artefact_dir(spark, "quarantine_train", table_path(data_dir, "train_events")))
     folder = train_and_save(spark, data_dir, reuse=reuse)
     return _score_and_write(spark, folder, raw_test(spark, data_dir), data_dir)
 
@@ -203,7 +206,7 @@ def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train with the same search on four fifths; compare with the mean on the rest."""
     table = training_table_job(spark, data_dir).filter(F.col(LABEL).isNotNull())
     held = F.pmod(F.xxhash64(F.col(KEY_COL), F.lit("holdout")), F.lit(5)) == 0
-    out = artefact_dir(spark, "holdout", table_path(data_dir, "train_events"))
+    out = run_dir(spark, "holdout")
     return _fit_and_score(table.filter(~held), table.filter(held), out)
 
 
@@ -216,7 +219,7 @@ def holdout_by_time(spark: SparkSession, data_dir: str, share: float = 0.2) -> D
     Each session's start day is joined to the stored training table once and
     the dated table is written, so the search does not redo the join.
     """
-    out = artefact_dir(spark, "holdout_by_time", table_path(data_dir, "train_events"))
+    out = run_dir(spark, "holdout_by_time")
     starts = session_starts(train_events(spark, data_dir)).select(KEY_COL, "session_date")
     dated = training_table_job(spark, data_dir).filter(F.col(LABEL).isNotNull()).join(starts, KEY_COL)
     write_table(dated, f"{out}/dated")

@@ -106,20 +106,17 @@ def session_timing(ev: DataFrame, hot_rows: int = HOT_SESSION_ROWS) -> DataFrame
 
 
 def delivery_blocks(df: DataFrame, seq: str = "event_seq",
-                    rows_per_block: int = ROWS_PER_BLOCK) -> Column | None:
+                    rows_per_block: int = ROWS_PER_BLOCK) -> Column:
     """Block number following ``seq`` order, about ``rows_per_block`` rows each.
 
     Boundaries are approximate quantiles of ``seq`` collected once (one value
     per block), so blocks stay balanced however sparse the sequence is.
-    None when every row fits in one block.
     """
     n = df.count()
     blocks = max(1, -(-n // rows_per_block))
-    if blocks == 1:
-        return None
-    probs = [i / blocks for i in range(1, blocks)]
-    edges = df.agg(F.percentile_approx(seq, probs, 10000).alias("e")).collect()[0]["e"]
-    arr = F.array(*[F.lit(int(e)) for e in sorted(set(edges))])
+    probs = [i / blocks for i in range(blocks)]
+    edges = df.agg(F.percentile_approx(seq, probs, 10000).alias("e")).collect()[0]["e"] or []
+    arr = F.array(*[F.lit(int(e)) for e in sorted(set(edges))]).cast("array<bigint>")
     return F.size(F.filter(arr, lambda e: e < F.col(seq)))
 
 
@@ -135,22 +132,17 @@ def late_events(ev: DataFrame, max_delay_seconds: float = 3600.0,
     """
     base = ev.select("event_seq", "user_session", "event_time")
     block = delivery_blocks(base, "event_seq", rows_per_block)
-    if block is None:
-        # One small block: its own running maximum is the whole prior maximum.
-        within = Window.orderBy("event_seq").rowsBetween(Window.unboundedPreceding, -1)
-        prior = base.withColumn("prior_max_time", F.max("event_time").over(within))
-    else:
-        blocked = base.withColumn("block", block)
-        within = Window.partitionBy("block").orderBy("event_seq").rowsBetween(Window.unboundedPreceding, -1)
-        blocked = blocked.withColumn("within_max", F.max("event_time").over(within))
-        earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-        block_max = (
-            blocked.groupBy("block").agg(F.max("event_time").alias("bmax"))
-            .withColumn("before_max", F.max("bmax").over(earlier))
-            .select("block", "before_max")
-        )
-        prior = blocked.join(block_max, "block", "left").withColumn(
-            "prior_max_time", F.greatest("within_max", "before_max"))
+    blocked = base.withColumn("block", block)
+    within = Window.partitionBy("block").orderBy("event_seq").rowsBetween(Window.unboundedPreceding, -1)
+    blocked = blocked.withColumn("within_max", F.max("event_time").over(within))
+    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    block_max = (
+        blocked.groupBy("block").agg(F.max("event_time").alias("bmax"))
+        .withColumn("before_max", F.max("bmax").over(earlier))
+        .select("block", "before_max")
+    )
+    prior = blocked.join(block_max, "block", "left").withColumn(
+        "prior_max_time", F.greatest("within_max", "before_max"))
     return (
         prior
         .withColumn("lateness_seconds", seconds_between(F.col("event_time"), F.col("prior_max_time")))

@@ -301,14 +301,9 @@ def ols_fit_summary(df: DataFrame, features: Sequence[str], label: str,
     return df.sparkSession.createDataFrame([row], schema)
 
 
-MAX_NULL_PATTERNS = 4096
-
-
-def _null_mask(cols: Sequence[str]):
-    mask = F.lit(0).cast("bigint")
-    for i, c in enumerate(cols):
-        mask = mask + F.when(F.col(c).isNull(), F.lit(1 << i)).otherwise(F.lit(0)).cast("bigint")
-    return mask
+def varies(squares: float, mean: float, n: float) -> bool:
+    """Whether a centred sum of squares is more than the rounding error of a constant column."""
+    return squares > n * (1e-11 * mean) ** 2
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -318,15 +313,10 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     driver merges, for each pair, the patterns where both columns are present
     with the parallel-axis formula, which is exact.  A constant column or
     fewer than two rows gives null.  Output is long: col_a, col_b, corr.
-    Beyond ``MAX_NULL_PATTERNS`` patterns the pairwise statistics are
-    aggregated directly by Spark instead.
     """
     spark = df.sparkSession
     p = len(cols)
     x = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    distinct_patterns = x.select(_null_mask(cols).alias("m")).distinct().limit(MAX_NULL_PATTERNS + 1).count()
-    if distinct_patterns > MAX_NULL_PATTERNS:
-        return _correlation_direct(x, cols)
     pats = pattern_moments(x, cols)
 
     def pair(i, j):
@@ -339,7 +329,7 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         if merged is None or merged[0] < 2:
             return None
         c = merged[2]
-        if c[0, 0] <= 0 or c[1, 1] <= 0:
+        if not (varies(c[0, 0], merged[1][0], merged[0]) and varies(c[1, 1], merged[1][1], merged[0])):
             return None
         if i == j:
             return 1.0
@@ -353,29 +343,6 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(rows, "col_a string, col_b string, corr double")
 
 
-def _correlation_direct(x: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Pairwise correlations from one wide aggregation (many null patterns)."""
-    aggs = []
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            b = cols[j]
-            both = F.col(a).isNotNull() & F.col(b).isNotNull()
-            if i == j:
-                aggs.append(F.when(F.stddev_samp(a) > 0, F.lit(1.0)).alias(f"r{i}_{j}"))
-            else:
-                sa = F.stddev_samp(F.when(both, F.col(a)))
-                sb = F.stddev_samp(F.when(both, F.col(b)))
-                aggs.append(F.try_divide(F.covar_samp(a, b), sa * sb).alias(f"r{i}_{j}"))
-    wide = x.agg(*aggs)
-    entries = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            lo, hi = min(i, j), max(i, j)
-            entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                    F.col(f"r{lo}_{hi}").alias("corr")))
-    return wide.select(F.inline(F.array(*entries)))
-
-
 VIF_SCHEMA = StructType([
     StructField("feature", StringType()), StructField("vif", DoubleType()),
     StructField("rank", IntegerType()),
@@ -386,7 +353,7 @@ def variance_inflation_values(m: Moments, features: Sequence[str]) -> dict[str,
     """VIF of const and each feature from centred moments of the features."""
     p = len(features)
     c = m.centred[:p, :p]
-    var = np.diag(c).copy()
+    var = np.array([v if varies(v, mean, m.n) else 0.0 for v, mean in zip(np.diag(c), m.means[:p])])
     live = [k for k in range(p) if var[k] > 0]
     out: dict[str, float | None] = {}
     s = np.sqrt(var[live]) if live else np.array([])

@@ -25,7 +25,8 @@ _CSV_MISSING = "\u0001"
 def _select_declared(df: DataFrame, schema: StructType) -> DataFrame:
     cols = []
     for field in schema.fields:
-        c = F.col(field.name).cast(field.dataType)
+        c = F.monotonically_increasing_id() if field.name not in df.columns and field.name == "event_seq" else F.col(field.name)
+        c = c.cast(field.dataType)
         if field.dataType.typeName() == "double":
             # NaN is a missing value, never a number to average.
             c = F.when(~F.isnan(c), c)
@@ -40,16 +41,16 @@ def read_events(spark: SparkSession, path: str, labelled: bool = True) -> DataFr
 
 
 def read_events_csv(spark: SparkSession, path: str, labelled: bool = True) -> DataFrame:
-    """Read a headered CSV click log by its declared schema.
+    """Read a headered CSV click log by its declared schema; columns are found by name.
 
+    A log without ``event_seq`` gets numbers that rise in the order of the file.
     Unquoted empty fields are missing values and quoted empty text stays
     empty text, as pandas reads it.  Rows that do not fit the schema fail the
     job instead of silently turning into nulls.
     """
     schema = TRAIN_EVENTS_SCHEMA if labelled else TEST_EVENTS_SCHEMA
     raw = (
-        spark.read.schema(schema)
-        .option("header", True)
+        spark.read.option("header", True)
         .option("mode", "FAILFAST")
         .option("nullValue", _CSV_MISSING)
         .option("emptyValue", "")
@@ -114,6 +115,7 @@ def read_predictions_csv(spark: SparkSession, path: str) -> DataFrame:
     return (
         spark.read.schema(PREDICTION_SCHEMA)
         .option("header", True)
+        .option("multiLine", True)
         .option("mode", "FAILFAST")
         .option("enforceSchema", False)
         .option("nullValue", _CSV_MISSING)

@@ -44,26 +44,55 @@ def stored(df: DataFrame, kind: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def data_fingerprint(*paths: str) -> str:
-    """Short stable key for a set of input paths (path, size and mtime when local).
+def data_fingerprint(spark: SparkSession, *paths: str, settings: str = "") -> str:
+    """Short key for input tables and settings: every file's name, size and time of change.
 
-    Artefacts trained on one input are stored under this key, so a model is
-    reused only for the data it was trained on.
+    Artefacts are stored under this key, so one made from other files, or with
+    other settings, is never reused.  Files are listed by the input's own file
+    system, local or not.
     """
-    digest = hashlib.sha1()
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    digest = hashlib.sha1(settings.encode())
     for p in paths:
-        digest.update(os.path.abspath(p).encode() if "://" not in p else p.encode())
-        if os.path.exists(p):
-            for root, _, files in sorted(os.walk(p)) if os.path.isdir(p) else [("", [], [p])]:
-                for name in sorted(files):
-                    st = os.stat(os.path.join(root, name))
-                    digest.update(f"{name}:{st.st_size}:{int(st.st_mtime)}".encode())
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        files = path.getFileSystem(conf).listFiles(path, True)
+        found = []
+        while files.hasNext():
+            status = files.next()
+            found.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
+        digest.update("\n".join([p, *sorted(found)]).encode())
     return digest.hexdigest()[:16]
 
 
-def artefact_dir(spark: SparkSession, kind: str, *inputs: str) -> str:
-    """Stable folder for artefacts of ``kind`` derived from ``inputs``."""
-    return f"{shared_dir(spark)}/sessionlens/{kind}/{data_fingerprint(*inputs)}"
+def artefact_dir(spark: SparkSession, kind: str, *inputs: str, settings: str = "") -> str:
+    """Stable folder for the versions of an artefact of ``kind`` derived from ``inputs``."""
+    return f"{shared_dir(spark)}/sessionlens/{kind}/{data_fingerprint(spark, *inputs, settings=settings)}"
+
+
+def new_version(folder: str) -> str:
+    """A fresh folder for one more version of an artefact; earlier ones stay for their readers."""
+    return f"{folder}/{uuid.uuid4().hex[:12]}"
+
+
+def set_current(spark: SparkSession, folder: str, version: str) -> None:
+    """Name the finished version that :func:`current` returns from now on."""
+    write_json(spark, {"version": version}, f"{folder}/current")
+
+
+def current(spark: SparkSession, folder: str) -> str | None:
+    """The last finished version of an artefact, if any."""
+    return read_json(spark, f"{folder}/current")["version"] if path_exists(spark, f"{folder}/current/_SUCCESS") else None
+
+
+def publish(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` as the current version of a stored table and return the table read back.
+
+    Frames over earlier versions keep working, as no version is ever replaced.
+    """
+    version = new_version(folder)
+    df.write.parquet(version)
+    set_current(df.sparkSession, folder, version)
+    return df.sparkSession.read.schema(df.schema).parquet(version)
 
 
 def run_dir(spark: SparkSession, kind: str) -> str:
