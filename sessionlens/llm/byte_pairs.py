@@ -29,7 +29,7 @@ WORDS = (
 #: Encoded words that a task remembers at most before it starts afresh.
 REMEMBERED = 200_000
 #: Bytes of text that are encoded together.
-PART_BYTES = 4_000_000
+PART_BYTES = 2_000_000
 
 
 def byte_characters() -> dict[str, int]:

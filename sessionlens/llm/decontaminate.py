@@ -21,7 +21,7 @@ WINDOW = 13
 #: Benchmark text that is searched, and held in memory, at a time.
 BLOCK_BYTES = 8_000_000
 #: Bytes of documents in a shard with an index of its own.
-SHARD_BYTES = 4_000_000
+SHARD_BYTES = 1_000_000
 
 _SPANS = ArrayType(StructType([StructField("first", LongType()), StructField("last", LongType())]))
 _RESULT = StructType(
