@@ -168,7 +168,7 @@ def contaminated() -> Column:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overlap of every document with the benchmark: counts, items that occur and the verdict."""
+    """Overlap of every document with the benchmark: counts, items that occur, and whether it is contaminated."""
     found = find_passages(documents(spark, data_dir), _benchmark(spark, data_dir), keep=["doc_id"])
     return found.select(
         "doc.doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
