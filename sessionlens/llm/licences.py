@@ -2,8 +2,10 @@
 
 1. Every passage of a file that speaks of licences is compared with known licence
    statements by the cosine of their TF-IDF vectors.
-2. A file without a statement of its own inherits the licence of the nearest
-   directory above it that holds a licence file.
+2. A file that states no licence but reserves its rights, or names the owner of
+   its copyright, grants nothing and inherits nothing.
+3. Any other file inherits the licence of the nearest directory above it that
+   holds a licence file.
 
 All steps are DataFrame expressions and joins.
 """
@@ -46,6 +48,11 @@ TEMPLATES = (
 COSINE = 0.75
 #: Only passages with one of these speak of licences.
 CUES = ("licen", "permission is hereby granted", "public domain")
+#: What files without a licence say of their rights, the first that holds; marks and line ends may part the words.
+RIGHTS = (
+    ("LicenseRef-All-Rights-Reserved", r"(?i)\ball\W+rights\W+(are\W+)?reserved\b"),
+    ("LicenseRef-Copyright-Notice", r"(?i)©|copyright(text)?[\s,:]*(\(c\)|(19|20)\d\d)|\(c\)\s*(19|20)\d\d"),
+)
 #: Names of files that state the licence of their directory.
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([-.].*)?$"
 
@@ -58,6 +65,11 @@ def _speaks(text: Column) -> Column:
     return found
 
 
+def _rights(text: Column) -> Column:
+    """The name in ``RIGHTS`` of what a text says of its rights, or null."""
+    return F.coalesce(*[F.when(text.rlike(pattern), F.lit(name)) for name, pattern in RIGHTS])
+
+
 def _terms(passage: Column) -> Column:
     """Distinct words and numbers; a passage is short, so each counts once."""
     return F.array_distinct(F.filter(F.split(F.lower(passage), r"[^\p{L}\p{N}]+"), lambda t: t != ""))
@@ -97,9 +109,11 @@ def find_licences(
 ) -> DataFrame:
     """Return ``file`` (struct of all columns but the content), ``licence``, ``cosine`` and ``found_in``.
 
-    ``found_in`` is the file's own path if it states a licence, else the directory
-    it inherits from, else null, as are the others.  Of several statements the
-    closest counts, and among equals the last licence by name.  Paths part at
+    ``found_in`` is the file's own path if it states a licence or its rights, else
+    the directory it inherits from, else null, as are the others.  Of several
+    statements the closest counts, and among equals the last licence by name.
+    Rights count only where no licence is stated, under a name of ``RIGHTS`` and
+    without a cosine.  Paths part at
     slashes; a null path has no directory and inherits nothing.
     """
     others = F.struct(*[F.col(f"`{c}`") for c in files.columns if c != content]).alias("file")
@@ -109,7 +123,7 @@ def find_licences(
     folder = F.when(place.contains("/"), F.regexp_replace(place, r"/[^/]*$", "")).when(place.isNotNull(), "")
     stating = F.coalesce(F.element_at(F.split(place, "/"), -1).rlike(LICENCE_FILE), F.lit(False))
     rows = stored(
-        files.select(others, place.alias("path"), folder.alias("folder"), stating.alias("stating"), spoken.alias("passages")),
+        files.select(others, place.alias("path"), folder.alias("folder"), stating.alias("stating"), spoken.alias("passages"), _rights(text).alias("rights")),
         "licence-passages",
     )
 
@@ -118,7 +132,9 @@ def find_licences(
     seen = passages.select(F.explode(F.array_intersect("terms", F.lit(vocabulary))).alias("term")).groupBy("term").count().collect()
     n, seen = passages.count(), {r["term"]: r["count"] for r in seen}
     best = F.array_max(F.transform("passages", lambda terms: _best(terms, n, seen, templates)))
-    own = stored(rows.select("file", "path", "folder", "stating", F.when(best["cosine"] >= cosine, best).alias("own")), "licence-statements")
+    rights = F.when(F.col("rights").isNotNull(), F.struct(F.lit(None).cast("double").alias("cosine"), F.col("rights").alias("licence")))
+    statement = F.coalesce(F.when(best["cosine"] >= cosine, best), rights)
+    own = stored(rows.select("file", "path", "folder", "stating", statement.alias("own")), "licence-statements")
 
     stated = own.filter("stating and own is not null and folder is not null")
     stated = stated.groupBy(F.col("folder").alias("above")).agg(F.max("own").alias("own"))

@@ -185,6 +185,25 @@ def test_licences_are_stated_or_inherited(spark):
     assert find_licences(files.filter("false")).count() == 0
 
 
+def licences_by_path(spark, rows):
+    found = find_licences(spark.createDataFrame(rows, "path string, content string")).collect()
+    return {r["file"]["path"]: (r["licence"], r["found_in"]) for r in found}
+
+
+def test_reserved_rights_inherit_no_licence(spark):
+    # The owners are invented for the test.
+    reserved, notice = "LicenseRef-All-Rights-Reserved", "LicenseRef-Copyright-Notice"
+    rows = [
+        ("LICENSE", "Released under the MIT License."), ("plain.c", "int x; // copyright law is hard"), ("a.txt", "Some words.\nAll rights reserved."),
+        ("b.py", "# Copyright (c) Ann Example. All rights\n# reserved.\nx = 1"), ("c.py", "# Copyright 2020 Ann Example\nx = 1"),
+        ("d.py", "# Copyright 2020 Ann Example. All rights reserved.\n# Licensed under the Apache License, Version 2.0."),
+    ]
+    assert licences_by_path(spark, rows) == {
+        "LICENSE": ("MIT", "LICENSE"), "plain.c": ("MIT", ""), "a.txt": (reserved, "a.txt"), "b.py": (reserved, "b.py"),
+        "c.py": (notice, "c.py"), "d.py": ("Apache-2.0", "d.py"),
+    }
+
+
 def hits(text, items, window=13):
     """Words of ``text`` inside a window of an item, and the items found, by scanning."""
     cut = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
