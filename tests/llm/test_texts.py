@@ -17,7 +17,7 @@ from sessionlens.llm.context_tree import DEPTH, log_gamma
 from sessionlens.llm.decontaminate import find_passages
 from sessionlens.llm.language_id import identify, learn_languages
 from sessionlens.llm.language_model import score_texts
-from sessionlens.llm.licences import find_licences
+from sessionlens.llm.licences import TEXTS, find_licences
 from sessionlens.llm.quality import BAD, GOOD, SILENT, fit_label_model, learn_quality, score_quality
 from sessionlens.llm.sharding import best_fit_decreasing, pack
 from sessionlens.llm.token_digests import TOKENIZER, token_digests, tokenizer_text
@@ -204,6 +204,29 @@ def test_reserved_rights_inherit_no_licence(spark):
     }
 
 
+def test_wrapped_licence_texts_are_recognised(spark):
+    texts = {name: text.replace("<year> <copyright holders>", "2021 Ann Example") for name, text in TEXTS.items()}
+    rows = [(f"{name}/LICENSE", text) for name, text in texts.items()] + [(f"{name}/a/code.c", "int x;") for name in texts]
+    expected = {f"{name}/LICENSE": (name, f"{name}/LICENSE") for name in texts} | {f"{name}/a/code.c": (name, name) for name in texts}
+    comment = lambda text: "".join(f"# {line}\n" for line in text.splitlines()) + "import os\nprint(os.name, 'and more code')\n"
+    gnu = """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version 2 of the License, or
+(at your option) any later version.
+
+You should have received a copy of the GNU General Public License along
+with this program."""
+    mozilla = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+    apache = texts["Apache-2.0"][texts["Apache-2.0"].rindex("Licensed under") :]
+    headers = {"GPL-2.0": gnu, "MPL-2.0": mozilla, "Apache-2.0": apache, "MIT": texts["MIT"], "BSD-2-Clause": texts["BSD-2-Clause"], "BSD-3-Clause": texts["BSD-3-Clause"]}
+    rows += [(f"{name}.py", comment(text)) for name, text in headers.items()]
+    rows += [(f"{name}.c", f"/*\n{text}\n*/\nint main(void) {{ return 0; }}\n") for name, text in headers.items()]
+    expected |= {f"{name}.{kind}": (name, f"{name}.{kind}") for name in headers for kind in ("py", "c")}
+    assert licences_by_path(spark, rows) == expected
+
+
 def hits(text, items, window=13):
     """Words of ``text`` inside a window of an item, and the items found, by scanning."""
     cut = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
