@@ -6,7 +6,7 @@
 2. A file that states no licence but reserves its rights, or names the owner of
    its copyright, grants nothing and inherits nothing.
 3. Any other file inherits the licence of the nearest directory above it that
-   holds a licence file.
+   holds a licence file, be it an unknown one.
 
 All steps are DataFrame expressions and joins.
 """
@@ -90,8 +90,12 @@ RIGHTS = (
     ("LicenseRef-All-Rights-Reserved", r"(?i)\ball\W+rights\W+(are\W+)?reserved\b"),
     ("LicenseRef-Copyright-Notice", r"(?i)©|copyright(text)?[\s,:]*(\(c\)|(19|20)\d\d)|\(c\)\s*(19|20)\d\d"),
 )
-#: Names of files that state the licence of their directory.
-LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([-.].*)?$"
+#: What a licence file states whose text is not recognised.
+UNKNOWN = "LicenseRef-Unknown"
+#: Names of files that state the licence of their directory; program code of such a name doesn't.
+LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)(?!.*\.(c|cc|cpp|cs|css|go|h|java|js|json|kt|php|py|rb|rs|sh|swift|ts|xml|ya?ml)$)([-.].*)?$"
+#: Those that speak for all of it, before others such as LICENSE-docs.
+MAIN_FILE = r"(?i)^[a-z]+(\.(txt|md|rst))?$"
 
 
 def _speaks(text: Column) -> Column:
@@ -171,26 +175,31 @@ def find_licences(
     statements the longest counts, as a full text says more than a mention; then
     the closest, and among equals the last licence by name.
     Rights count only where no licence is stated, under a name of ``RIGHTS`` and
-    without a cosine.  Paths part at
+    without a cosine; so does ``UNKNOWN``, for licence files that reserve no rights.
+    Of several licence files in a directory one without a suffix to its name
+    counts first, and a recognised one before an unknown one.  Paths part at
     slashes; a null path has no directory and inherits nothing.
     """
     others = F.struct(*[F.col(f"`{c}`") for c in files.columns if c != content]).alias("file")
     text, place = F.col(content).cast("string"), F.col(path).cast("string")
     passages = F.when(_speaks(text), _passages(text)).otherwise(F.array().cast("array<array<string>>"))
     folder = F.when(place.contains("/"), F.regexp_replace(place, r"/[^/]*$", "")).when(place.isNotNull(), "")
-    stating = F.coalesce(F.element_at(F.split(place, "/"), -1).rlike(LICENCE_FILE), F.lit(False))
+    name = F.element_at(F.split(place, "/"), -1)
+    stating = F.coalesce(name.rlike(LICENCE_FILE), F.lit(False))
     rows = stored(
-        files.select(others, place.alias("path"), folder.alias("folder"), stating.alias("stating"), passages.alias("passages"), _rights(text).alias("rights"),
+        files.select(others, place.alias("path"), folder.alias("folder"), stating.alias("stating"), name.rlike(MAIN_FILE).alias("main"), passages.alias("passages"), _rights(text).alias("rights"),
                      F.monotonically_increasing_id().alias("row")),
         "licence-passages",
     )
 
-    rights = F.when(F.col("rights").isNotNull(), F.struct(F.lit(None).cast("double").alias("size"), F.lit(None).cast("double").alias("cosine"), F.col("rights").alias("licence")))
+    said = F.when(F.col("stating") & ~F.col("rights").eqNullSafe(RIGHTS[0][0]), F.lit(UNKNOWN)).otherwise(F.col("rights"))
+    none = F.lit(None).cast("double")
+    rights = F.when(said.isNotNull(), F.struct(none.alias("size"), none.alias("cosine"), said.alias("licence")))
     rows = rows.join(_nearest(rows, templates, cosine), "row", "left").withColumn("own", F.coalesce("near", rights))
-    own = stored(rows.select("file", "path", "folder", "stating", "own"), "licence-statements")
+    own = stored(rows.select("file", "path", "folder", "stating", "main", "own"), "licence-statements")
 
-    stated = own.filter("stating and own is not null and folder is not null")
-    stated = stated.groupBy(F.col("folder").alias("above")).agg(F.max("own").alias("own"))
+    stated = own.filter("stating and folder is not null")
+    stated = stated.groupBy(F.col("folder").alias("above")).agg(F.max(F.struct("main", "own"))["own"].alias("own"))
     wanting = own.filter("own is null and folder is not null").select("folder").distinct()
     parts = F.split("folder", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))

@@ -204,6 +204,24 @@ def test_reserved_rights_inherit_no_licence(spark):
     }
 
 
+def test_unknown_licences_are_inherited_as_unknown(spark):
+    unknown = "LicenseRef-Unknown"
+    rows = [
+        ("LICENSE", "Released under the MIT License."), ("vendor/LICENSE", "For use under a written contract only."), ("vendor/a/x.c", "int x;"),
+        ("vendor/b/COPYING", "Licensed under the Apache License, Version 2.0."), ("vendor/b/x.c", "int x;"), ("tools/license.py", "print(1)"),
+        ("tools/x.py", "print(2)"), ("mixed/LICENSE", "Ask us first."), ("mixed/LICENSE-docs", "Licensed under CC BY 4.0."), ("mixed/x.c", "int x;"),
+        ("closed/LICENSE", "All rights reserved."), ("closed/x.c", None), ("empty/LICENSE", None), ("empty/x.c", ""),
+    ]
+    reserved = "LicenseRef-All-Rights-Reserved"
+    assert licences_by_path(spark, rows) == {
+        "LICENSE": ("MIT", "LICENSE"), "vendor/LICENSE": (unknown, "vendor/LICENSE"), "vendor/a/x.c": (unknown, "vendor"),
+        "vendor/b/COPYING": ("Apache-2.0", "vendor/b/COPYING"), "vendor/b/x.c": ("Apache-2.0", "vendor/b"), "tools/license.py": ("MIT", ""),
+        "tools/x.py": ("MIT", ""), "mixed/LICENSE": (unknown, "mixed/LICENSE"), "mixed/LICENSE-docs": ("CC-BY-4.0", "mixed/LICENSE-docs"),
+        "mixed/x.c": (unknown, "mixed"), "closed/LICENSE": (reserved, "closed/LICENSE"), "closed/x.c": (reserved, "closed"),
+        "empty/LICENSE": (unknown, "empty/LICENSE"), "empty/x.c": (unknown, "empty"),
+    }
+
+
 def test_wrapped_licence_texts_are_recognised(spark):
     texts = {name: text.replace("<year> <copyright holders>", "2021 Ann Example") for name, text in TEXTS.items()}
     rows = [(f"{name}/LICENSE", text) for name, text in texts.items()] + [(f"{name}/a/code.c", "int x;") for name in texts]
