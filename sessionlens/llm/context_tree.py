@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 
-DEPTH = 5
+DEPTH = 6
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:

@@ -69,6 +69,20 @@ def _tally_ones(keys: np.ndarray, flags: np.ndarray) -> tuple[np.ndarray, np.nda
     return both[first] >> 1, np.add.reduceat(both & 1, first) if len(first) else both
 
 
+def _add(tallies: list[tuple[np.ndarray, np.ndarray]], new: tuple[np.ndarray, np.ndarray]) -> None:
+    """Append a tally, and merge the last ones while they are of like size, so that repeated keys don't pile up."""
+    tallies.append(new)
+    while len(tallies) > 1 and len(tallies[-2][0]) < 2 * len(tallies[-1][0]):
+        _merge(tallies, 2)
+
+
+def _merge(tallies: list[tuple[np.ndarray, np.ndarray]], n: int) -> None:
+    """Replace the last ``n`` tallies by their sum."""
+    keys, counts = (np.concatenate(side) for side in zip(*tallies[-n:]))
+    del tallies[-n:]
+    tallies.append(_tally(keys, counts))
+
+
 def _lists(values: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), pa.array(values))
 
@@ -88,10 +102,11 @@ def _inventory(batches, buckets: int) -> list[list[pa.Array]]:
     for batch in batches:
         texts, learn = packed(batch["text"]), 1 - batch["held_out"].to_numpy(zero_copy_only=False).astype(np.int64)
         for kind, (keys, owner) in ((STRING, strings(texts)), (WORD, _word_keys(texts))):
-            parts[kind].append(_tally_ones(keys, learn[owner]))
+            _add(parts[kind], _tally_ones(keys, learn[owner]))
     rows = []
     for kind, found in parts.items():
-        keys, counts = _tally(*(np.concatenate(side) for side in zip(*found)))
+        _merge(found, len(found))
+        keys, counts = found.pop()
         some, keys, counts = _by_bucket(keys, counts, buckets)
         rows.append([pa.array(np.full(len(some), kind, np.int32)), pa.array(some), keys, counts])
     return rows
@@ -257,7 +272,7 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     rows = rows.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n)))
     lists = "kind int, bucket long, keys array<long>, counts array<long>"
     counted = rows.select("text", "held_out").mapInArrow(_count(4 * n), lists)
-    counted = stored(counted.groupBy("kind", "bucket").applyInArrow(_total, lists), "model-counts")
+    counted = stored(counted.groupBy("kind", "bucket").applyInArrow(_total, lists), "model-counts", compression="zstd")
 
     used = F.filter("counts", lambda c: c > 0)
     add = lambda values: F.aggregate(values, F.lit(0).cast("long"), lambda a, b: a + b)
@@ -269,7 +284,7 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     of_words = counted.filter(F.col("kind") == WORD).select("kind", "bucket", "keys", frequency.alias("values"))
 
     dealt = counted.filter(F.col("kind") == STRING).select("keys", "counts").mapInArrow(_by_context, "context long, keys array<long>, counts array<long>")
-    tree = stored(dealt.groupBy("context").applyInArrow(_grow, _TREE), "model-tree")
+    tree = stored(dealt.groupBy("context").applyInArrow(_grow, _TREE), "model-tree", compression="zstd")
     of_strings = _with_crown(tree, 4 * n)
 
     value = of_words.unionByName(of_strings).withColumn("chunk", F.lit(None).cast("long"))

@@ -33,14 +33,14 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def stored(df: DataFrame, kind: str) -> DataFrame:
+def stored(df: DataFrame, kind: str, **options: str) -> DataFrame:
     """Write ``df`` as Parquet in a new shared folder and return the table read back.
 
     This cuts the lineage: later jobs reread the files instead of recomputing,
-    also when executors are lost.
+    also when executors are lost.  ``options`` go to the Parquet writer.
     """
     path = run_dir(df.sparkSession, kind)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

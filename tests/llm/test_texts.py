@@ -185,6 +185,13 @@ def test_licences_are_stated_or_inherited(spark):
     assert find_licences(files.filter("false")).count() == 0
 
 
+def test_the_sixth_byte_before_tells(spark):
+    learned = [(0, "1abcdex 2abcdey " * 200)]
+    rows = spark.createDataFrame([*learned, (1, "1abcdex"), (2, "1abcdey")], "doc_id long, text string")
+    score = {r["doc_id"]: r["score"] for r in score_texts(rows, F.col("doc_id") > 0).collect()}
+    assert score[1] > score[2] + 1
+
+
 def licences_by_path(spark, rows):
     found = find_licences(spark.createDataFrame(rows, "path string, content string")).collect()
     return {r["file"]["path"]: (r["licence"], r["found_in"]) for r in found}
