@@ -116,9 +116,9 @@ class Words:
     firsts: np.ndarray
 
 
-def words(texts: Texts, word_bytes: np.ndarray = WORD_BYTES) -> Words:
-    """Split lower-cased texts into maximal runs of ``word_bytes`` and hash each run."""
-    data = LOWER[texts.data]
+def words(texts: Texts, word_bytes: np.ndarray = WORD_BYTES, fold: np.ndarray | None = LOWER) -> Words:
+    """Split texts into maximal runs of ``word_bytes`` and hash each run; ``fold`` maps bytes first (A-Z to a-z)."""
+    data = texts.data if fold is None else fold[texts.data]
     inside = np.zeros(len(data) + 1, bool)
     inside[:-1] = word_bytes[data]
     begins = inside[:-1].copy()
