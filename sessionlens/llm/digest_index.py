@@ -49,9 +49,10 @@ class DigestIndex:
         Adding the same documents again changes nothing, so a job that failed
         may simply run once more.
         """
-        delivered = digests.groupBy("digest").agg(F.min("doc_id").alias("keep_id"))
-        fresh = delivered.join(self.table().hint("merge"), "digest", "left_anti")
-        fresh.repartition(self.buckets, "digest").write.insertInto(self.name)
+        # Stored, so that the join meets one row per digest and not all copies of a frequent text.
+        delivered = stored(digests.groupBy("digest").agg(F.min("doc_id").alias("keep_id")), "delivered-digests")
+        fresh = self._beside(delivered).join(self.table().hint("merge"), "digest", "left_anti")
+        fresh.write.insertInto(self.name)
 
     def mark(self, digests: DataFrame) -> DataFrame:
         """Say for each row which document holds its text, and whether it is that one.
@@ -60,10 +61,15 @@ class DigestIndex:
         ``keep_id``, ``group_size`` (rows in ``digests`` with an equal text) and ``kept``.
         """
         groups = digests.groupBy("digest").agg(F.count(F.lit(1)).alias("group_size"))
-        holders = groups.join(self.table().hint("merge"), "digest")
+        # Stored, so that Spark can split the join where one text has very many copies.
+        holders = stored(self._beside(groups).join(self.table().hint("merge"), "digest"), "digest-holders")
         kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("copy") == 1)
         return digests.join(holders, "digest").select("doc_id", "digest", "keep_id", "group_size", kept.alias("kept"))
 
+    def _beside(self, rows: DataFrame) -> DataFrame:
+        """Deal rows like the index's buckets, so that a join leaves the index in place."""
+        return rows.repartition(self.buckets, "digest")
+
 
 def normalised(text: Column) -> Column:
     """The text with each run of white space replaced by one space; null becomes empty."""

@@ -26,8 +26,16 @@ def test_later_deliveries_are_compared_with_earlier_ones(spark, tmp_dir):
     assert marked == {1: (5, 1, False), 2: (2, 1, True), 3: (3, 1, True)}
     index.add(second)
     assert index.table().count() == 4
-    plan = index.mark(second)._jdf.queryExecution().executedPlan().toString()
-    assert "Bucketed: true" in plan
+
+
+def test_the_index_is_not_shuffled(spark, tmp_dir, capsys):
+    digests = text_digests(spark.createDataFrame([(i, f"text {i % 90}") for i in range(300)], "doc_id long, text string"))
+    index = DigestIndex(spark, f"{tmp_dir}/index", buckets=3)
+    index.add(digests)
+    delivered = digests.select("digest").distinct()
+    index._beside(delivered).join(index.table().hint("merge"), "digest", "left_anti").explain()
+    plan = capsys.readouterr().out
+    assert "Bucketed: true" in plan and "SortMergeJoin" in plan
 
 
 def test_one_row_of_each_odd_text_is_kept(odd_docs, no_docs, spark, tmp_dir):
