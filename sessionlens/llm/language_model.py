@@ -23,6 +23,8 @@ from sessionlens.storage import stored
 
 #: Bytes of text in a chunk.
 CHUNK = 32_000_000
+#: Strings whose predictions are mixed at once.
+AT_ONCE = 1 << 16
 STRING, WORD = 0, 1
 #: Depth of the contexts whose strings are weighed together in a task; shallower ones are few enough to share.
 TOP = 3
@@ -196,7 +198,17 @@ class Crown:
             groups, first, weighted = _shallower(groups), level.first, level.weighted
 
     def predict(self, keys: np.ndarray, deeper: np.ndarray) -> np.ndarray:
-        """Log10 probability of the last byte of each string; ``deeper`` predictions are NaN where nothing was seen."""
+        """Log10 probability of the last byte of each string; ``deeper`` predictions are NaN where nothing was seen.
+
+        Eight decisions a string take much room, so strings are taken a few at a time.
+        """
+        found = np.empty(len(keys))
+        for a in range(0, len(keys), AT_ONCE):
+            b = a + AT_ONCE
+            found[a:b] = self._predict(keys[a:b], deeper[8 * a : 8 * b].astype(float))
+        return found
+
+    def _predict(self, keys: np.ndarray, deeper: np.ndarray) -> np.ndarray:
         seen = ~np.isnan(deeper)
         nodes, bits = decisions(keys & 255)
         context = keys >> (8 * (DEPTH + 2 - TOP))
@@ -312,7 +324,7 @@ def _with_crown(tree: DataFrame, buckets: int) -> DataFrame:
     def finish(batches):
         for batch in batches:
             keys, predicted = (batch[c].flatten().to_numpy(zero_copy_only=False) for c in ("keys", "predicted"))
-            some, keys, values = _by_bucket(keys, crown.value.predict(keys, predicted.astype(float)), buckets)
+            some, keys, values = _by_bucket(keys, crown.value.predict(keys, predicted), buckets)
             kind = pa.array(np.full(len(some), STRING, np.int32))
             yield pa.RecordBatch.from_arrays([kind, pa.array(some), keys, values], ["kind", "bucket", "keys", "values"])
 
