@@ -22,7 +22,7 @@ from sessionlens.llm.texts import LOWER, Texts, chunks, documents, packed, scram
 from sessionlens.storage import stored
 
 #: Bytes of text in a chunk.
-CHUNK = 32_000_000
+CHUNK = 64_000_000
 #: Strings whose predictions are mixed at once.
 AT_ONCE = 1 << 16
 STRING, WORD = 0, 1
