@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 # The two accepted layouts of event_time, anchored at both ends.
 VALID_TIME_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"( [0-9]{2}:[0-9]{2}:[0-9]{2}\+00:00|T[0-9]{2}:[0-9]{2}:[0-9]{2}Z)$"
+    r"( [0-9]{2}:[0-9]{2}:[0-9]{2}\+00:00|T[0-9]{2}:[0-9]{2}:[0-9]{2}Z)\z"
 )
 
 

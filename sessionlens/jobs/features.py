@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sessionlens.jobs.common import table_path, test_events, train_events
 from sessionlens.operators import carts, products, sessions, users
-from sessionlens.plans import features
+from sessionlens.plans import drift, features, history
 from sessionlens.schema import feature_columns
 from sessionlens.storage import artefact_dir, current, publish
 
@@ -17,17 +17,27 @@ def product_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversion table of the labelled log, stored for scoring and read back."""
-    return stored_conversion(spark, data_dir)
+    return stored_conversion(spark, data_dir, again=True)
 
 
-def stored_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the labelled log's product conversion table and return the stored copy.
+def stored_products(spark: SparkSession, data_dir: str, again: bool = False) -> DataFrame:
+    """Product statistics of the labelled log, computed once per set of input files.
 
     Scoring reads this table instead of recomputing rates, so the rates a
     test row sees never depend on the log being scored.
     """
-    path = artefact_dir(spark, "product_conversion", table_path(data_dir, "train_events"))
-    return publish(products.product_conversion(train_events(spark, data_dir)), path)
+    path = artefact_dir(spark, "product_statistics", table_path(data_dir, "train_events"))
+    version = None if again else current(spark, path)
+    return spark.read.parquet(version) if version else publish(products.product_statistics(train_events(spark, data_dir)), path)
+
+
+def stored_conversion(spark: SparkSession, data_dir: str, again: bool = False) -> DataFrame:
+    """Views, buys and conversion rate per product of the labelled log, from its stored statistics."""
+    return stored_products(spark, data_dir, again).drop("product_popularity")
+
+
+def _lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stored_products(spark, data_dir).select("product_id", "product_popularity", "product_conv_rate")
 
 
 def events_with_product_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +47,7 @@ def events_with_product_popularity(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def events_with_product_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    conv = products.product_conversion(train_events(spark, data_dir))
+    conv = stored_conversion(spark, data_dir)
     return products.with_product_conversion(test_events(spark, data_dir), conv).select(
         "event_seq", "user_session", "product_id", "product_conv_rate"
     )
@@ -96,8 +106,7 @@ def train_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The conversion table it used is stored too, for scoring.
     """
-    stored_conversion(spark, data_dir)
-    feats = features.session_features(train_events(spark, data_dir))
+    feats = features.session_features(train_events(spark, data_dir), lookup=_lookup(spark, data_dir))
     path = artefact_dir(spark, "train_features", table_path(data_dir, "train_events"))
     return publish(feats, path)
 
@@ -117,7 +126,7 @@ def _training_dir(spark: SparkSession, data_dir: str) -> str:
 
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train features plus the log-scaled label, written for diagnostics and training."""
-    table = features.training_table(train_events(spark, data_dir))
+    table = features.training_table(train_events(spark, data_dir), lookup=_lookup(spark, data_dir))
     return publish(table, _training_dir(spark, data_dir))
 
 
@@ -131,6 +140,17 @@ def stored_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(version) if version else training_table(spark, data_dir)
 
 
+def point_in_time_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training table with only the history known when each session began."""
+    table = history.point_in_time_features(train_events(spark, data_dir))
+    return publish(table, artefact_dir(spark, "point_in_time_table", table_path(data_dir, "train_events")))
+
+
+def train_test_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the sessions to score has moved from the labelled ones."""
+    return drift.feature_drift(train_feature_matrix(spark, data_dir), test_feature_matrix(spark, data_dir), feature_columns())
+
+
 def open_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products left in baskets over both logs."""
     return carts.open_carts(train_events(spark, data_dir), test_events(spark, data_dir))

@@ -3,30 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sessionlens import sql
-from sessionlens.jobs.common import raw_test, raw_train, table_path, train_events
+from sessionlens.jobs.common import raw_test, raw_train, stored_log, table_path, test_events, train_events
 from sessionlens.operators.dedup import dedup_repeated_events as dedup
 from sessionlens.operators.profile import distinct_counts as distinct
 from sessionlens.operators.profile import profile_columns as profile
-from sessionlens.sources.events import load_events, quarantine_events
+from sessionlens.sources.events import quarantine_events, read_events_csv
 from sessionlens.storage import artefact_dir, publish
 
 
-def _load(spark: SparkSession, raw: DataFrame, source: str, path: str) -> DataFrame:
-    """Write the quarantine and the typed table of one log; return the typed table."""
-    publish(quarantine_events(raw, source), artefact_dir(spark, f"quarantine_{source}", path))
-    return publish(load_events(raw), artefact_dir(spark, f"typed_{source}", path))
-
-
 def load_train_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed labelled log; rows with a missing or malformed time are quarantined."""
-    return _load(spark, raw_train(spark, data_dir), "train", table_path(data_dir, "train_events"))
+    return train_events(spark, data_dir, again=True)
 
 
 def load_test_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed log to score; rows with a missing or malformed time are quarantined."""
-    return _load(spark, raw_test(spark, data_dir), "test", table_path(data_dir, "test_events"))
+    return test_events(spark, data_dir, again=True)
 
 
 def quarantine_bad_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +34,15 @@ def quarantine_bad_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(rows, path)
 
 
+def load_csv_logs(spark: SparkSession, train_csv: str, test_csv: str) -> DataFrame:
+    """Both click logs from headered CSV: typed rows of either ``source``, bad rows quarantined."""
+    logs = [stored_log(read_events_csv(spark, path, source == "train"), source, path, again=True).withColumn("source", F.lit(source))
+            for source, path in (("train", train_csv), ("test", test_csv))]
+    return logs[0].unionByName(logs[1], allowMissingColumns=True).select(
+        "source", "event_seq", "event_time", "event_type", "product_id", "category_id", "user_id", "user_session", "session_value"
+    )
+
+
 def dedup_repeated_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup(raw_train(spark, data_dir))
 

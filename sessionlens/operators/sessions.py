@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sessionlens import sql
 from sessionlens.functions.ratios import smoothed_ratio
 from sessionlens.operators.aggregates import buys, carts, first_user_by_delivery, type_count, views
-from sessionlens.operators.products import product_lookup
+from sessionlens.operators.products import product_lookup, product_popularity, with_products
 from sessionlens.schema import FEATURE_EVENT_TYPES
 
 
@@ -75,10 +75,8 @@ def session_owner(ev: DataFrame) -> DataFrame:
 
 def session_product_popularity(ev: DataFrame) -> DataFrame:
     """Mean popularity of the products a session's rows touch (null product skipped)."""
-    lookup = product_lookup(ev).select("product_id", "product_popularity")
     return (
-        _with_session(ev)
-        .join(lookup, "product_id", "left")
+        with_products(_with_session(ev), product_popularity(ev))
         .groupBy("user_session")
         .agg(F.avg("product_popularity").alias("avg_product_popularity"))
     )
@@ -86,10 +84,8 @@ def session_product_popularity(ev: DataFrame) -> DataFrame:
 
 def session_product_conversion(ev: DataFrame, conv: DataFrame | None = None) -> DataFrame:
     """Mean product conversion rate over a session's rows; null or unseen product is 0."""
-    rates = (conv if conv is not None else product_lookup(ev)).select("product_id", "product_conv_rate")
     return (
-        _with_session(ev)
-        .join(rates, "product_id", "left")
+        with_products(_with_session(ev), product_lookup(ev, conv))
         .groupBy("user_session")
         .agg(F.avg(F.coalesce("product_conv_rate", F.lit(0.0))).alias("session_avg_product_conv"))
     )

@@ -6,13 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionlens import sql
-
-# Target rows per ordered block when a computation follows delivery order.
-ROWS_PER_BLOCK = 1 << 20
-# Sessions with more rows than this are split into time-range blocks, at most
-# this many per session, before their rows are ordered.
-HOT_SESSION_ROWS = 1 << 20
-HOT_SESSION_BLOCKS = 256
+from sessionlens.operators.ordered import BLOCK, in_blocks, with_earlier
 
 
 def seconds_between(start: Column, end: Column) -> Column:
@@ -20,67 +14,28 @@ def seconds_between(start: Column, end: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", start, end).cast("double") / 1e6
 
 
-def previous_times(ev: DataFrame, hot_rows: int = HOT_SESSION_ROWS) -> DataFrame:
-    """Session rows with ``prev_time``: the time of the session's previous row.
-
-    Rows are ordered by event_time, ties by event_seq; a session's first row
-    has a null ``prev_time``.  Sessions of at most ``hot_rows`` rows form one
-    block.  Larger sessions are cut into up to ``HOT_SESSION_BLOCKS`` blocks
-    of time ranges at approximate quantiles of their own times, so no task
-    sorts a whole hot session.  Equal times share a block, so the order
-    inside and across blocks is exact; each block's first row takes the
-    latest time of the session's previous block from a table with one row
-    per block.
-    """
-    rows = ev.filter(F.col("user_session").isNotNull()).select("event_seq", "user_session", "event_time")
-    hot = rows.groupBy("user_session").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > hot_rows)
-    probs = [i / HOT_SESSION_BLOCKS for i in range(1, HOT_SESSION_BLOCKS)]
-    edges = (
-        rows.join(hot.select("user_session"), "user_session", "left_semi")
-        .groupBy("user_session")
-        .agg(F.array_distinct(F.percentile_approx("event_time", probs, 10000)).alias("_edges"))
-    )
-    blocked = (
-        rows.join(edges, "user_session", "left")
-        .withColumn("_hot", F.col("_edges").isNotNull())
-        .withColumn("_block", F.coalesce(
-            F.size(F.filter("_edges", lambda e: e < F.col("event_time"))), F.lit(0)))
-        .drop("_edges")
-        .repartition("user_session", "_block")
-    )
-    w = Window.partitionBy("user_session", "_block").orderBy("event_time", "event_seq")
-    blocked = blocked.withColumn("prev_time", F.lag("event_time").over(w))
-    # Only hot sessions have more than one block, so only their rows feed
-    # the per-block table, which stays small and is joined back cheaply.
-    before = (
-        blocked.filter("_hot").groupBy("user_session", "_block").agg(F.max("event_time").alias("_bmax"))
-        .withColumn("_before", F.lag("_bmax").over(Window.partitionBy("user_session").orderBy("_block")))
-        .filter(F.col("_before").isNotNull())
-        .select("user_session", "_block", "_before")
-    )
-    return (
-        blocked.join(before, ["user_session", "_block"], "left")
-        .withColumn("prev_time", F.coalesce("prev_time", "_before"))
-        .select("event_seq", "user_session", "event_time", "prev_time")
-    )
-
-
-def event_gaps(ev: DataFrame, hot_rows: int = HOT_SESSION_ROWS) -> DataFrame:
+def event_gaps(ev: DataFrame) -> DataFrame:
     """Seconds since the previous event of the session, in time order.
 
     Rows are ordered by event_time, ties by event_seq; the first row of a
-    session has a null gap.  See :func:`previous_times` for how hot sessions
-    are split.
+    session has a null gap.  The scan takes sessions of any length in blocks.
     """
-    return previous_times(ev, hot_rows).select(
+    order = ["user_session", "event_time", "event_seq"]
+    blocked = in_blocks(ev.filter(F.col("user_session").isNotNull()).select(*order), order, "session-rows")
+    row = F.struct(*order)
+    blocked = with_earlier(blocked, _last=(F.max(row), F.last))
+    inside = F.lag(row).over(Window.partitionBy(BLOCK).orderBy(*order))
+    previous = blocked.withColumn("_row", F.coalesce(inside, F.col("_last")))
+    gap = seconds_between(F.col("_row.event_time"), F.col("event_time"))
+    return previous.select(
         "event_seq", "user_session", "event_time",
-        seconds_between(F.col("prev_time"), F.col("event_time")).alias("gap_seconds"),
+        F.when(F.col("_row.user_session") == F.col("user_session"), gap).alias("gap_seconds"),
     )
 
 
-def session_gap_stats(ev: DataFrame, hot_rows: int = HOT_SESSION_ROWS) -> DataFrame:
+def session_gap_stats(ev: DataFrame) -> DataFrame:
     """Mean and sample standard deviation of a session's gaps; undefined is 0."""
-    return event_gaps(ev, hot_rows).groupBy("user_session").agg(
+    return event_gaps(ev).groupBy("user_session").agg(
         F.coalesce(F.avg("gap_seconds"), F.lit(0.0)).alias("gap_mean"),
         F.coalesce(F.stddev_samp("gap_seconds"), F.lit(0.0)).alias("gap_std"),
     )
@@ -96,55 +51,27 @@ def session_duration(ev: DataFrame) -> DataFrame:
     )
 
 
-def session_timing(ev: DataFrame, hot_rows: int = HOT_SESSION_ROWS) -> DataFrame:
+def session_timing(ev: DataFrame) -> DataFrame:
     """Gap mean, gap deviation and duration per session, from one pass over the gaps."""
-    return event_gaps(ev, hot_rows).groupBy("user_session").agg(
+    return event_gaps(ev).groupBy("user_session").agg(
         F.coalesce(F.avg("gap_seconds"), F.lit(0.0)).alias("gap_mean"),
         F.coalesce(F.stddev_samp("gap_seconds"), F.lit(0.0)).alias("gap_std"),
         seconds_between(F.min("event_time"), F.max("event_time")).alias("duration_seconds"),
     )
 
 
-def delivery_blocks(df: DataFrame, seq: str = "event_seq",
-                    rows_per_block: int = ROWS_PER_BLOCK) -> Column:
-    """Block number following ``seq`` order, about ``rows_per_block`` rows each.
-
-    Boundaries are approximate quantiles of ``seq`` collected once (one value
-    per block), so blocks stay balanced however sparse the sequence is.
-    """
-    n = df.count()
-    blocks = max(1, -(-n // rows_per_block))
-    probs = [i / blocks for i in range(blocks)]
-    edges = df.agg(F.percentile_approx(seq, probs, 10000).alias("e")).collect()[0]["e"] or []
-    arr = F.array(*[F.lit(int(e)) for e in sorted(set(edges))]).cast("array<bigint>")
-    return F.size(F.filter(arr, lambda e: e < F.col(seq)))
-
-
-def late_events(ev: DataFrame, max_delay_seconds: float = 3600.0,
-                rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+def late_events(ev: DataFrame, max_delay_seconds: float = 3600.0) -> DataFrame:
     """Rows whose time is more than ``max_delay_seconds`` behind the prior maximum.
 
     The prior maximum is the latest event_time among rows delivered earlier
-    (smaller event_seq).  The running maximum is computed per ordered block
-    of deliveries, and each block adds the maximum of all earlier blocks from
-    a table with one row per block, so no step needs the whole log in one
-    task.
+    (smaller event_seq).
     """
-    base = ev.select("event_seq", "user_session", "event_time")
-    block = delivery_blocks(base, "event_seq", rows_per_block)
-    blocked = base.withColumn("block", block)
-    within = Window.partitionBy("block").orderBy("event_seq").rowsBetween(Window.unboundedPreceding, -1)
-    blocked = blocked.withColumn("within_max", F.max("event_time").over(within))
-    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    block_max = (
-        blocked.groupBy("block").agg(F.max("event_time").alias("bmax"))
-        .withColumn("before_max", F.max("bmax").over(earlier))
-        .select("block", "before_max")
-    )
-    prior = blocked.join(block_max, "block", "left").withColumn(
-        "prior_max_time", F.greatest("within_max", "before_max"))
+    blocked = in_blocks(ev.select("event_seq", "user_session", "event_time"), ["event_seq"], "deliveries")
+    blocked = with_earlier(blocked, _before=(F.max("event_time"), F.max))
+    earlier = Window.partitionBy(BLOCK).orderBy("event_seq").rowsBetween(Window.unboundedPreceding, -1)
+    prior = F.greatest(F.max("event_time").over(earlier), "_before")
     return (
-        prior
+        blocked.withColumn("prior_max_time", prior)
         .withColumn("lateness_seconds", seconds_between(F.col("event_time"), F.col("prior_max_time")))
         .filter(F.col("lateness_seconds") > F.lit(float(max_delay_seconds)))
         .select("event_seq", "user_session", "event_time", "prior_max_time", "lateness_seconds")

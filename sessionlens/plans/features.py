@@ -7,10 +7,8 @@ Plan shape (three aggregations, two joins)::
     events ─ by user (profile, purchase rate) ────────────────── left join ─ ratios
 
 Every session statistic comes from one fused aggregation instead of one
-grouping per feature.  The product table is small next to the events, so
-adaptive execution turns its join into a broadcast once the runtime size of
-the aggregated table is known (a measured bound, not a guess); when it is too
-big the join stays a shuffle join and AQE splits the hot product's partition.
+grouping per feature.  Product statistics of a bounded number of frequent
+products are sent to all tasks, so their events don't move to be joined.
 The user join is a shuffle join on the owner key, whose skew AQE also splits.
 
 Statistics are retrospective: they span the whole log, including the session
@@ -21,13 +19,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionlens import sql
 from sessionlens.functions.ratios import log_target
 from sessionlens.operators.aggregates import buys, carts, first_user_by_delivery, type_count, views
-from sessionlens.operators.products import product_lookup
+from sessionlens.operators.products import product_lookup, with_products
 from sessionlens.operators.sessions import funnel_rates
 from sessionlens.operators.users import user_profiles, with_purchase_rate
 from sessionlens.schema import FEATURE_EVENT_TYPES, USER_FEATURES, feature_columns
@@ -40,32 +38,36 @@ def session_rollup(
     conv: DataFrame | None = None,
     types: Sequence[str] = FEATURE_EVENT_TYPES,
     label: str | None = None,
+    lookup: DataFrame | None = None,
 ) -> DataFrame:
     """All per-session statistics in one aggregation (owner key included)."""
-    lookup = product_lookup(ev, conv)
+    lookup = product_lookup(ev, conv) if lookup is None else lookup
     cols = ["user_session", "event_seq", "event_type", "product_id", "category_id",
             "user_id", "weekday", "hour_sin", "hour_cos"] + ([label] if label else [])
-    enriched = (
-        ev.filter(F.col("user_session").isNotNull())
-        .select(*cols)
-        .join(lookup, "product_id", "left")
+    enriched = with_products(ev.filter(F.col("user_session").isNotNull()).select(*cols), lookup)
+    return enriched.groupBy("user_session").agg(
+        *own_statistics(types, label),
+        F.avg("product_popularity").alias("avg_product_popularity"),
+        F.avg(F.coalesce("product_conv_rate", F.lit(0.0))).alias("session_avg_product_conv"),
     )
+
+
+def own_statistics(types: Sequence[str], label: str | None) -> list[Column]:
+    """What a session's own rows say, whatever the rest of the log holds."""
     aggs = [
         F.count_distinct("category_id").alias("unique_category"),
         F.avg("weekday").alias("weekday"),
         F.avg("hour_sin").alias("hour_sin"),
         F.avg("hour_cos").alias("hour_cos"),
         first_user_by_delivery().alias("user_id"),
-        F.avg("product_popularity").alias("avg_product_popularity"),
         *[type_count(t).alias(t) for t in types],
         views().alias("_views"),
         carts().alias("_carts"),
         buys().alias("_buys"),
-        F.avg(F.coalesce("product_conv_rate", F.lit(0.0))).alias("session_avg_product_conv"),
     ]
     if label:
         aggs.append(F.avg(label).alias("_label_mean"))
-    return enriched.groupBy("user_session").agg(*aggs)
+    return aggs
 
 
 def owner_profiles(ev: DataFrame) -> DataFrame:
@@ -78,6 +80,7 @@ def session_features(
     conv: DataFrame | None = None,
     types: Sequence[str] = FEATURE_EVENT_TYPES,
     label: str | None = None,
+    lookup: DataFrame | None = None,
 ) -> DataFrame:
     """Feature matrix of a typed event log, keyed by user_session.
 
@@ -85,8 +88,9 @@ def session_features(
     (scoring) the rates come from it and products it lacks count 0, while
     popularity and user statistics still come from ``ev`` itself.  With
     ``label`` the log-scaled session label is appended as ``session_value``.
+    ``lookup`` gives popularity and rate per product where they are stored already.
     """
-    sessions = session_rollup(ev, conv, types, label)
+    sessions = session_rollup(ev, conv, types, label, lookup)
     joined = sessions.join(owner_profiles(ev), "user_id", "left").withColumns(
         funnel_rates(F.col("_views"), F.col("_carts"), F.col("_buys"))
     )
@@ -97,9 +101,9 @@ def session_features(
     return joined.select("user_session", *out)
 
 
-def training_table(ev: DataFrame, types: Sequence[str] = FEATURE_EVENT_TYPES) -> DataFrame:
+def training_table(ev: DataFrame, types: Sequence[str] = FEATURE_EVENT_TYPES, lookup: DataFrame | None = None) -> DataFrame:
     """Feature matrix of the labelled log plus ``session_value = ln(1 + mean label)``."""
-    return session_features(ev, None, types, label=LABEL)
+    return session_features(ev, None, types, LABEL, lookup)
 
 
 def sessions_with_user_features(ev: DataFrame) -> DataFrame:

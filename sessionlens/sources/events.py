@@ -14,19 +14,14 @@ from pyspark.sql.types import StructType
 
 from sessionlens.functions.time import calendar_parts, parse_event_time
 from sessionlens.schema import TEST_EVENTS_SCHEMA, TRAIN_EVENTS_SCHEMA
+from sessionlens.sources.csv_records import MISSING, read_csv
 
 PREDICTION_SCHEMA = "user_session string, session_value double"
 
-# Marker for missing values while reading CSV.  Unquoted empty fields become
-# it (and then null), which keeps a quoted "" as empty text.
-_CSV_MISSING = "\u0001"
-
-
 def _select_declared(df: DataFrame, schema: StructType) -> DataFrame:
     cols = []
     for field in schema.fields:
-        c = F.monotonically_increasing_id() if field.name not in df.columns and field.name == "event_seq" else F.col(field.name)
-        c = c.cast(field.dataType)
+        c = F.col(field.name).cast(field.dataType)
         if field.dataType.typeName() == "double":
             # NaN is a missing value, never a number to average.
             c = F.when(~F.isnan(c), c)
@@ -43,43 +38,54 @@ def read_events(spark: SparkSession, path: str, labelled: bool = True) -> DataFr
 def read_events_csv(spark: SparkSession, path: str, labelled: bool = True) -> DataFrame:
     """Read a headered CSV click log by its declared schema; columns are found by name.
 
-    A log without ``event_seq`` gets numbers that rise in the order of the file.
-    Unquoted empty fields are missing values and quoted empty text stays
-    empty text, as pandas reads it.  Rows that do not fit the schema fail the
-    job instead of silently turning into nulls.
+    A log without ``event_seq`` gets each row's position in the file, from 0;
+    files of a folder follow each other by name.  Fields may hold line breaks.
+    Unquoted empty fields are missing values and quoted empty text stays empty
+    text.  Rows that do not fit the schema fail the job instead of silently
+    turning into nulls.
     """
     schema = TRAIN_EVENTS_SCHEMA if labelled else TEST_EVENTS_SCHEMA
-    raw = (
-        spark.read.option("header", True)
-        .option("mode", "FAILFAST")
-        .option("nullValue", _CSV_MISSING)
-        .option("emptyValue", "")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    raw = read_csv(spark, path)
+    if "event_seq" not in raw.columns:
+        raw = raw.withColumnRenamed("position", "event_seq")
     return _select_declared(raw, schema)
 
 
+def parsed_events(raw: DataFrame) -> DataFrame:
+    """All rows with their parsed time and calendar columns, the time's text where it can't be read, and ``valid``."""
+    time = parse_event_time(F.col("event_time"))
+    parsed = raw.withColumns({
+        "event_time": time, "time_text": F.when(time.isNull(), F.col("event_time")), "valid": time.isNotNull()
+    })
+    return calendar_parts(parsed)
+
+
+def valid_events(parsed: DataFrame) -> DataFrame:
+    """The typed event table, as :func:`load_events` returns it, from parsed rows."""
+    return parsed.filter("valid").drop("valid", "time_text")
+
+
+def quarantined_events(parsed: DataFrame, source: str) -> DataFrame:
+    """Parsed rows whose event time is missing or malformed, with the reason."""
+    return parsed.filter("not valid").select(
+        F.lit(source).alias("source"),
+        "event_seq",
+        F.col("time_text").alias("event_time"),
+        F.when(F.col("time_text").isNull(), "missing").otherwise("malformed").alias("reason"),
+    )
+
+
 def load_events(raw: DataFrame) -> DataFrame:
     """Typed event table: valid rows only, parsed time plus calendar columns.
 
     Text columns pass unchanged and repeated deliveries are kept.
     """
-    typed = raw.withColumn("event_time", parse_event_time(F.col("event_time"))).filter(
-        F.col("event_time").isNotNull()
-    )
-    return calendar_parts(typed)
+    return valid_events(parsed_events(raw))
 
 
 def quarantine_events(raw: DataFrame, source: str) -> DataFrame:
-    """Rows whose event time is missing or malformed, with the reason."""
-    return raw.filter(parse_event_time(F.col("event_time")).isNull()).select(
-        F.lit(source).alias("source"),
-        "event_seq",
-        "event_time",
-        F.when(F.col("event_time").isNull(), "missing").otherwise("malformed").alias("reason"),
-    )
+    """Rows of a raw log whose event time is missing or malformed, with the reason."""
+    return quarantined_events(parsed_events(raw), source)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -118,7 +124,7 @@ def read_predictions_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("multiLine", True)
         .option("mode", "FAILFAST")
         .option("enforceSchema", False)
-        .option("nullValue", _CSV_MISSING)
+        .option("nullValue", MISSING)
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

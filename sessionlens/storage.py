@@ -84,13 +84,13 @@ def current(spark: SparkSession, folder: str) -> str | None:
     return read_json(spark, f"{folder}/current")["version"] if path_exists(spark, f"{folder}/current/_SUCCESS") else None
 
 
-def publish(df: DataFrame, folder: str) -> DataFrame:
+def publish(df: DataFrame, folder: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` as the current version of a stored table and return the table read back.
 
     Frames over earlier versions keep working, as no version is ever replaced.
     """
     version = new_version(folder)
-    df.write.parquet(version)
+    df.write.partitionBy(*partition_by).parquet(version)
     set_current(df.sparkSession, folder, version)
     return df.sparkSession.read.schema(df.schema).parquet(version)
 

@@ -22,6 +22,14 @@ def spark():
     yield session
 
 
+@pytest.fixture
+def many_blocks(spark):
+    """Keep small shuffles in several parts, so that computations cross from part to part."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.fixture(scope="session")
 def data_root():
     root = os.environ.get("TEST_DATA_DIR")

@@ -12,6 +12,7 @@ from sessionlens.jobs import loading as lj
 from sessionlens.jobs import streams as sj
 from sessionlens.jobs import timing as tj
 from sessionlens.operators import carts, dedup, explore, funnel, overlap, products, profile, sessions, timing, users
+from sessionlens.plans import drift, history
 from sessionlens.plans import features as pf
 
 CASES = {
@@ -43,6 +44,8 @@ CASES = {
     "train_feature_matrix": (fj.train_feature_matrix, pf.TRAIN_FEATURE_MATRIX_SQL),
     "test_feature_matrix": (fj.test_feature_matrix, pf.TEST_FEATURE_MATRIX_SQL),
     "training_table": (fj.training_table, pf.TRAINING_TABLE_SQL),
+    "point_in_time_training_table": (fj.point_in_time_training_table, history.POINT_IN_TIME_TRAINING_TABLE_SQL),
+    "train_test_feature_drift": (fj.train_test_feature_drift, drift.TRAIN_TEST_FEATURE_DRIFT_SQL),
     "open_carts": (fj.open_carts, carts.OPEN_CARTS_SQL),
     "calendar_distribution": (ej.calendar_distribution, explore.CALENDAR_DISTRIBUTION_SQL),
     "session_value_box_summary": (ej.session_value_box_summary, explore.SESSION_VALUE_BOX_SUMMARY_SQL),

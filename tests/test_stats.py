@@ -22,7 +22,7 @@ def test_exact_quantiles_match_numpy_with_a_hot_value(spark, seed):
         assert r[name] == pytest.approx(float(np.quantile(values, p)), rel=1e-12)
 
 
-def test_late_events_across_blocks_match_brute_force(spark):
+def test_late_events_across_blocks_match_brute_force(spark, many_blocks):
     rng = np.random.default_rng(3)
     base = dt.datetime(2025, 6, 1)
     offsets = np.cumsum(rng.integers(0, 600, 600))
@@ -30,18 +30,17 @@ def test_late_events_across_blocks_match_brute_force(spark):
     offsets = np.where(late, offsets - rng.integers(3000, 200000, 600), offsets)
     rows = [(int(i * 3), f"S{i % 17}", base + dt.timedelta(seconds=int(o))) for i, o in enumerate(offsets)]
     df = spark.createDataFrame(rows, "event_seq long, user_session string, event_time timestamp_ntz")
-    got = {r["event_seq"]: r["lateness_seconds"] for r in timing.late_events(df, rows_per_block=50).collect()}
+    got = {r["event_seq"]: r["lateness_seconds"] for r in timing.late_events(df).collect()}
     expected, prior = {}, None
     for seq, _, t in rows:
         if prior is not None and (prior - t).total_seconds() > 3600:
             expected[seq] = (prior - t).total_seconds()
         prior = t if prior is None or t > prior else prior
     assert got == expected
-    assert timing.late_events(df.filter(F.lit(False)), rows_per_block=50).count() == 0
+    assert timing.late_events(df.filter(F.lit(False))).count() == 0
 
 
-@pytest.mark.parametrize("hot_rows", [10, 1 << 20])
-def test_event_gaps_with_split_hot_session_match_brute_force(spark, hot_rows):
+def test_event_gaps_with_split_hot_session_match_brute_force(spark, many_blocks):
     rng = np.random.default_rng(3)
     t0 = dt.datetime(2025, 6, 1)
     rows, seq = [], 0
@@ -51,14 +50,14 @@ def test_event_gaps_with_split_hot_session_match_brute_force(spark, hot_rows):
             seq += 1
             rows.append((seq, session, t0 + dt.timedelta(seconds=int(rng.integers(0, 400)))))
     df = spark.createDataFrame(rows, "event_seq long, user_session string, event_time timestamp_ntz")
-    got = {r["event_seq"]: r["gap_seconds"] for r in timing.event_gaps(df.repartition(5), hot_rows).collect()}
+    got = {r["event_seq"]: r["gap_seconds"] for r in timing.event_gaps(df.repartition(5)).collect()}
     expected = {}
     for session in ("HOT", "A", "B", "C"):
         ordered = sorted((t, s) for s, u, t in rows if u == session)
         for i, (t, s) in enumerate(ordered):
             expected[s] = None if i == 0 else (t - ordered[i - 1][0]).total_seconds()
     assert got == expected
-    stats_rows = {r["user_session"]: r for r in timing.session_timing(df, hot_rows).collect()}
+    stats_rows = {r["user_session"]: r for r in timing.session_timing(df).collect()}
     hot_gaps = [g for s, g in expected.items() if g is not None and rows[s - 1][1] == "HOT"]
     assert stats_rows["HOT"]["gap_mean"] == pytest.approx(np.mean(hot_gaps), rel=1e-12)
     assert stats_rows["HOT"]["gap_std"] == pytest.approx(np.std(hot_gaps, ddof=1), rel=1e-9)
