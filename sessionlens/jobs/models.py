@@ -2,34 +2,26 @@
 
 Training writes one artefact folder per labelled log (keyed by the log's
 location and file stamps) holding the out-of-fold predictions, the candidate
-scores, the selected predictor with its feature order, fill values and event
-type list, and the labelled log's product conversion table.  Jobs that only
-need the model reuse a finished folder instead of training again.
+scores, all candidates with their feature order and fill values, their weights in
+the ensemble, the event type list, and the labelled log's product conversion
+table.  Jobs that only need a model reuse a finished folder instead of training again.
 """
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlens.functions.ratios import restore_target
-from sessionlens.jobs.common import raw_test, raw_train, table_path, test_events, train_events
-from sessionlens.jobs.features import stored_conversion
+from sessionlens.jobs.common import stored_log, table_path, test_events
+from sessionlens.jobs.features import point_in_time_training_table, stored_conversion
 from sessionlens.jobs.features import stored_training_table as training_table_job
-from sessionlens.operators.funnel import session_starts
+from sessionlens.operators.products import product_statistics
 from sessionlens.plans import features, models
 from sessionlens.plans.features import LABEL
 from sessionlens.schema import FEATURE_EVENT_TYPES, feature_columns
-from sessionlens.sources.events import (
-    load_events,
-    quarantine_events,
-    read_predictions_csv,
-    write_predictions_csv,
-    write_table,
-)
-from sessionlens.storage import artefact_dir, current, new_version, publish, run_dir, set_current
+from sessionlens.sources.events import read_events_csv, read_predictions_csv, write_predictions_csv, write_table
+from sessionlens.storage import artefact_dir, current, new_version, publish, read_json, run_dir, set_current, stored
 
 FEATURES = feature_columns()
 
@@ -39,35 +31,34 @@ def model_dir(spark: SparkSession, data_dir: str) -> str:
 
 
 def search_and_fit(table: DataFrame, out_dir: str, time_limit: float = models.DEFAULT_TIME_LIMIT,
-                   seed: int = models.DEFAULT_SEED) -> tuple[models.Predictor, list[tuple[str, float]]]:
-    """Cross-validated search, then the selected family refit on all rows."""
-    started = time.monotonic()
-    search = models.cross_validate(table, FEATURES, LABEL, out_dir, time_limit=time_limit,
-                                   seed=seed, started=started)
+                   seed: int = models.DEFAULT_SEED) -> tuple[models.SearchResult, list[tuple[str, float]], str]:
+    """Cross-validated search; the candidates' errors, and the name of the best one."""
+    search = models.cross_validate(table, FEATURES, LABEL, out_dir, time_limit=time_limit, seed=seed)
     scores = [(r["model"], float(r["cv_mse"])) for r in models.cv_mse(search.oof).collect()]
-    selected = models.select_model(scores)
-    final = models.fit_candidate(selected, table.filter(F.col(LABEL).isNotNull()), FEATURES, LABEL, seed)
-    return final, scores
+    return search, scores, models.select_model(scores)
 
 
 def train_and_save(spark: SparkSession, data_dir: str, reuse: bool = True,
                    time_limit: float = models.DEFAULT_TIME_LIMIT) -> str:
-    """Train, select and save the session-value model; return its folder.
+    """Train, select and save the session-value models; return their folder.
 
-    With ``reuse`` the last finished model of the same labelled log is loaded
+    With ``reuse`` the last finished models of the same labelled log are loaded
     instead and the search is skipped.  A search that was stopped is never reused.
     """
     versions = model_dir(spark, data_dir)
     if reuse and (finished := current(spark, versions)):
         return finished
-    out = new_version(versions)
-    table = training_table_job(spark, data_dir)
-    conv = stored_conversion(spark, data_dir)
+    return _train(versions, training_table_job(spark, data_dir), stored_conversion(spark, data_dir), time_limit)
+
+
+def _train(versions: str, table: DataFrame, conv: DataFrame, time_limit: float) -> str:
+    """Search, weigh and save models with the conversion table that scoring needs, as a new version."""
+    spark, out = table.sparkSession, new_version(versions)
     write_table(conv, f"{out}/conversion")
-    final, scores = search_and_fit(table, f"{out}/search", time_limit)
-    final.extra = {"event_types": list(FEATURE_EVENT_TYPES), "selected": final.name}
-    final.save(spark, f"{out}/predictor")
-    selected = final.name
+    search, scores, selected = search_and_fit(table, f"{out}/search", time_limit)
+    weights, error = models.stack_weights(search.oof, sorted(search.candidates))
+    extra = {"event_types": list(FEATURE_EVENT_TYPES), "selected": selected, "cv_mse": error}
+    models.Ensemble(weights, search.candidates, extra).save(spark, f"{out}/models")
     cands = spark.createDataFrame(
         [(m, s, m == selected) for m, s in scores], "model string, cv_mse double, selected boolean"
     )
@@ -76,19 +67,28 @@ def train_and_save(spark: SparkSession, data_dir: str, reuse: bool = True,
     return out
 
 
+def load_ensemble(spark: SparkSession, folder: str) -> models.Ensemble:
+    return models.Ensemble.load(spark, f"{folder}/models")
+
+
+def about_models(spark: SparkSession, folder: str) -> dict:
+    """Event types, the selected candidate, and the ensemble's weights and error."""
+    about = read_json(spark, f"{folder}/models/ensemble")
+    return {**about["extra"], "weights": dict(about["weights"])}
+
+
 def load_predictor(spark: SparkSession, folder: str) -> models.Predictor:
-    return models.Predictor.load(spark, f"{folder}/predictor")
+    """The selected candidate."""
+    return models.Predictor.load(spark, f"{folder}/models/{about_models(spark, folder)['selected']}")
 
 
 def score_features(spark: SparkSession, folder: str, test_ev: DataFrame) -> DataFrame:
     """Scoring features of a typed log from the stored conversion table and type list."""
-    pred = load_predictor(spark, folder)
     conv = spark.read.parquet(f"{folder}/conversion")
-    types = pred.extra.get("event_types", list(FEATURE_EVENT_TYPES))
-    return features.session_features(test_ev, conv, types)
+    return features.session_features(test_ev, conv, about_models(spark, folder)["event_types"])
 
 
-def predict_values(pred: models.Predictor, feats: DataFrame) -> DataFrame:
+def predict_values(pred: models.Predictor | models.Ensemble, feats: DataFrame) -> DataFrame:
     """``user_session, session_value`` on the money scale: e^p − 1, no clipping."""
     return pred.predict(feats).select(KEY_COL, restore_target(F.col("prediction")).alias("session_value"))
 
@@ -110,33 +110,30 @@ def train_regressors_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _stack(spark: SparkSession, data_dir: str):
-    folder = train_and_save(spark, data_dir)
-    oof = spark.read.parquet(f"{folder}/search/oof")
-    cands = [r["model"] for r in spark.read.parquet(f"{folder}/candidates").orderBy("model").collect()]
-    weights, wide = models.stack_weights(oof, cands)
-    ens = wide.agg(F.avg((models.ensemble_column(weights) - F.col("label")) ** 2)).collect()[0][0]
-    return oof, weights, float(ens)
-
-
 def stack_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Least-squares weights of the candidates on their out-of-fold predictions."""
-    oof, weights, ens = _stack(spark, data_dir)
-    w = spark.createDataFrame(list(weights.items()), "model string, weight double")
-    per = models.cv_mse(oof).join(w, "model").select("model", "weight", "cv_mse")
-    ens_row = spark.createDataFrame([("ensemble", None, ens)], "model string, weight double, cv_mse double")
-    return per.unionByName(ens_row)
+    """Weights of the candidates in the ensemble, and everyone's out-of-fold error."""
+    folder = train_and_save(spark, data_dir)
+    about = about_models(spark, folder)
+    errors = {r["model"]: r["cv_mse"] for r in spark.read.parquet(f"{folder}/candidates").collect()}
+    rows = [(name, weight, errors[name]) for name, weight in about["weights"].items()]
+    return spark.createDataFrame([*rows, (models.ENSEMBLE, None, about["cv_mse"])], "model string, weight double, cv_mse double")
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates and the ensemble ranked by out-of-fold MSE, best first."""
-    oof, _, ens = _stack(spark, data_dir)
-    scores = [(r["model"], float(r["cv_mse"])) for r in models.cv_mse(oof).collect()] + [("ensemble", ens)]
+    scores = [(r["model"], r["cv_mse"]) for r in stack_models(spark, data_dir).collect()]
     ranked = sorted(scores, key=lambda r: (r[1], r[0]))
     return spark.createDataFrame([(m, s, i + 1) for i, (m, s) in enumerate(ranked)],
                                  "model string, cv_mse double, rank int")
 
 
+def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted and actual session values by tenth of the selected model's out-of-fold predictions."""
+    folder = train_and_save(spark, data_dir)
+    oof = spark.read.parquet(f"{folder}/search/oof")
+    return models.calibration(oof.filter(F.col("model") == about_models(spark, folder)["selected"]))
+
+
 def permutation_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = train_and_save(spark, data_dir)
     return models.permutation_importance(load_predictor(spark, folder), training_table_job(spark, data_dir),
@@ -146,12 +143,11 @@ def permutation_feature_importance(spark: SparkSession, data_dir: str) -> DataFr
 def save_and_reload_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of the model as trained in this run, and of its saved copy reloaded in a new session."""
     folder = train_and_save(spark, data_dir)
-    chosen = load_predictor(spark, folder)
+    about = about_models(spark, folder)
     table = training_table_job(spark, data_dir).filter(F.col(LABEL).isNotNull())
-    trained = models.fit_candidate(chosen.name, table, FEATURES, LABEL)
-    trained.extra = chosen.extra
+    trained = models.fit_candidate(about["selected"], table, FEATURES, LABEL)
     copy = run_dir(spark, "predictor_copy")
-    trained.save(spark, f"{copy}/predictor")
+    models.Ensemble({trained.name: 1.0}, {trained.name: trained}, about).save(spark, f"{copy}/models")
     write_table(spark.read.parquet(f"{folder}/conversion"), f"{copy}/conversion")
     log = test_events(spark, data_dir)
     before = predict_values(trained, score_features(spark, folder, log)).withColumnRenamed("session_value", "before")
@@ -166,35 +162,64 @@ def predict_session_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_values(load_predictor(spark, folder), feats)
 
 
-def _score_and_write(spark: SparkSession, folder: str, raw: DataFrame, data_dir: str) -> DataFrame:
-    publish(quarantine_events(raw, "test"),
-            artefact_dir(spark, "quarantine_test", table_path(data_dir, "test_events")))
-    feats = score_features(spark, folder, load_events(raw))
-    out = run_dir(spark, "predictions")
-    write_predictions_csv(predict_values(load_predictor(spark, folder), feats), out)
+def _write_predictions(predicted: DataFrame, *inputs: str) -> DataFrame:
+    """Write the prediction CSV as the current one for these inputs, and return its rows."""
+    spark = predicted.sparkSession
+    folder = artefact_dir(spark, "predictions", *inputs)
+    out = new_version(folder)
+    write_predictions_csv(predicted, out)
+    set_current(spark, folder, out)
     return read_predictions_csv(spark, out)
 
 
+def current_predictions(spark: SparkSession, *inputs: str) -> str | None:
+    """Folder of the last prediction CSV written for these input files."""
+    return current(spark, artefact_dir(spark, "predictions", *inputs))
+
+
 def score_test_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the log with the stored model and write the prediction CSV folder."""
     folder = train_and_save(spark, data_dir)
-    return _score_and_write(spark, folder, raw_test(spark, data_dir), data_dir)
+    feats = score_features(spark, folder, test_events(spark, data_dir))
+    return _write_predictions(predict_values(load_predictor(spark, folder), feats), table_path(data_dir, "test_events"))
+
 
+def end_to_end_submission(spark: SparkSession, data_dir: str, reuse: bool = False) -> DataFrame:
+    """Raw logs in, prediction CSV out: load, validate, featurise, train, score.
 
-def end_to_end_submission(spark: SparkSession, data_dir: str, reuse: bool = True) -> DataFrame:
-    """Raw logs in, prediction CSV out: load, validate, featurise, train or reuse, score."""
-    train_raw = raw_train(spark, data_dir)
-    publish(quarantine_events(train_raw, "train"),
-            artefact_dir(spark, "quarantine_train", table_path(data_dir, "train_events")))
-    folder = train_and_save(spark, data_dir, reuse=reuse)
-    return _score_and_write(spark, folder, raw_test(spark, data_dir), data_dir)
+    Told to ``reuse``, it loads the last finished model of the same log and trains only if there is none.
+    """
+    train_path, test_path = table_path(data_dir, "train_events"), table_path(data_dir, "test_events")
+    table = training_table_job(spark, data_dir)
+    publish(table.drop(LABEL), artefact_dir(spark, "train_features", train_path))
+    folder = train_and_save(spark, data_dir, reuse)
+    feats = publish(score_features(spark, folder, test_events(spark, data_dir)), artefact_dir(spark, "test_features", test_path, train_path))
+    return _write_predictions(predict_values(load_predictor(spark, folder), feats), test_path)
+
+
+def csv_to_ensemble_submission(spark: SparkSession, train_csv: str, test_csv: str, reuse: bool = False,
+                               time_limit: float = models.DEFAULT_TIME_LIMIT) -> DataFrame:
+    """Two CSV click logs in, the ensemble's prediction CSV out.
+
+    Trains and saves the ensemble.  Told to ``reuse``, it loads the last one
+    trained on the same file instead and trains only if there is none.
+    """
+    versions = artefact_dir(spark, "session_value_model", train_csv, settings=",".join(FEATURES))
+    folder = current(spark, versions) if reuse else None
+    if folder is None:
+        log = stored_log(read_events_csv(spark, train_csv, labelled=True), "train", train_csv)
+        lookup = stored(product_statistics(log), "product-statistics")
+        table = stored(features.training_table(log, lookup=lookup.drop("product_views", "product_buys")), "training-table")
+        folder = _train(versions, table, lookup.drop("product_popularity"), time_limit)
+    log = stored_log(read_events_csv(spark, test_csv, labelled=False), "test", test_csv)
+    return _write_predictions(predict_values(load_ensemble(spark, folder), score_features(spark, folder, log)), test_csv)
 
 
 def _fit_and_score(fit_rows: DataFrame, hold_rows: DataFrame, out: str) -> DataFrame:
     """Search and fit on ``fit_rows``; mean squared error on ``hold_rows`` next to the mean's."""
-    final, _ = search_and_fit(fit_rows, f"{out}/search")
+    search, _, selected = search_and_fit(fit_rows, f"{out}/search")
     fit = fit_rows.agg(F.count(F.lit(1)).alias("n"), F.avg(LABEL).alias("mean")).collect()[0]
-    return final.predict(hold_rows).agg(
+    return search.candidates[selected].predict(hold_rows).agg(
         F.lit(int(fit["n"])).alias("train_rows"),
         F.count(F.lit(1)).alias("holdout_rows"),
         F.avg((F.col("prediction") - F.col(LABEL)) ** 2).alias("model_mse"),
@@ -213,19 +238,14 @@ def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_by_time(spark: SparkSession, data_dir: str, share: float = 0.2) -> DataFrame:
     """Fit on sessions that start before a cutoff day, score the ones that start on or after it.
 
-    This is the split a deployed model faces: it is trained on the log so
-    far and scores sessions from later days.  The cutoff holds out the latest
-    days with at most ``share`` of the labelled sessions (at least one day).
-    Each session's start day is joined to the stored training table once and
-    the dated table is written, so the search does not redo the join.
+    This is the split a deployed model faces: it is trained on the log so far and
+    scores sessions from later days, each with the history known at its start.
+    The cutoff holds out the latest days with at most ``share`` of the labelled
+    sessions (at least one day).
     """
-    out = run_dir(spark, "holdout_by_time")
-    starts = session_starts(train_events(spark, data_dir)).select(KEY_COL, "session_date")
-    dated = training_table_job(spark, data_dir).filter(F.col(LABEL).isNotNull()).join(starts, KEY_COL)
-    write_table(dated, f"{out}/dated")
-    dated = spark.read.parquet(f"{out}/dated")
+    table = point_in_time_training_table(spark, data_dir).filter(F.col(LABEL).isNotNull())
+    dated = table.withColumn("session_date", F.to_date("session_start"))
     cutoff = models.latest_days_cutoff(dated, "session_date", share)
     before = F.col("session_date") < F.lit(cutoff)
-    scored = _fit_and_score(dated.filter(before).drop("session_date"),
-                            dated.filter(~before).drop("session_date"), out)
+    scored = _fit_and_score(dated.filter(before), dated.filter(~before), run_dir(spark, "holdout_by_time"))
     return scored.select(F.lit(cutoff).alias("cutoff_date"), "*")

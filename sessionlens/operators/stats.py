@@ -1,11 +1,7 @@
 """Exact order statistics without funnelling values through one task.
 
 Values are first reduced to (value, count) pairs, so a value held by a third
-of all rows is one row.  The distinct values are cut into ordered buckets at
-approximate quantile boundaries; cumulative counts inside a bucket come from a
-window partitioned by bucket, and bucket offsets from a table with one row per
-bucket.  Every step is distributed, and the result is exact whatever the
-boundaries are: they only balance the work.
+of all rows is one row.  An ordered scan in blocks then ranks the distinct values.
 """
 
 from __future__ import annotations
@@ -16,34 +12,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
+from sessionlens.operators.ordered import BLOCK, in_blocks, with_earlier
 
-
-def ranked_values(df: DataFrame, col: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def ranked_values(df: DataFrame, col: str) -> DataFrame:
     """Distinct non-null values with their 0-based first and last rank.
 
     Returns ``value, c, lo_rank, hi_rank``: the value occupies ranks
-    ``lo_rank .. hi_rank`` of the sorted multiset.
+    ``lo_rank .. hi_rank`` of the sorted multiset.  The counts are stored once.
     """
     counts = df.filter(F.col(col).isNotNull()).groupBy(F.col(col).cast("double").alias("value")).agg(
         F.count(F.lit(1)).alias("c")
     )
-    probs = [i / buckets for i in range(1, buckets)]
-    edges = counts.agg(F.percentile_approx("value", probs, 10000).alias("e")).collect()[0]["e"] or []
-    edges = sorted(set(float(e) for e in edges))
-    edge_arr = F.array(*[F.lit(e) for e in edges]) if edges else F.array().cast("array<double>")
-    bucketed = counts.withColumn(
-        "bucket", F.size(F.filter(edge_arr, lambda e: e < F.col("value")))
-    )
-    within = Window.partitionBy("bucket").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    bucketed = bucketed.withColumn("cum", F.sum("c").over(within))
-    offsets = bucketed.groupBy("bucket").agg(F.sum("c").alias("bc"))
-    # One row per bucket: a bounded table, so a single ordered window is cheap.
-    before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = offsets.withColumn("off", F.coalesce(F.sum("bc").over(before), F.lit(0)))
+    blocked = with_earlier(in_blocks(counts, ["value"], "value-counts"), _before=(F.sum("c"), F.sum))
+    inside = Window.partitionBy(BLOCK).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        bucketed.join(F.broadcast(offsets.select("bucket", "off")), "bucket")
-        .withColumn("hi_rank", F.col("off") + F.col("cum") - 1)
+        blocked.withColumn("hi_rank", F.coalesce("_before", F.lit(0)) + F.sum("c").over(inside) - 1)
         .withColumn("lo_rank", F.col("hi_rank") - F.col("c") + 1)
         .select("value", "c", "lo_rank", "hi_rank")
     )

@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from sessionlens.functions import distributions as dist
-from sessionlens.storage import shared_dir
+from sessionlens.operators.ordered import BLOCK, in_blocks, with_earlier
 
 CONST = "const"
+#: Groups in which the summaries of partitions are merged first.
+MERGED_APART = 64
 
 
 @dataclass
@@ -74,17 +76,26 @@ def pattern_moments(df: DataFrame, cols: Sequence[str]) -> dict[int, tuple[int,
     """Count, means and centred cross products of ``cols`` per null pattern.
 
     Each partition summarises its rows with NumPy (one pass, centred per
-    batch) and emits one small row per null pattern; the driver merges at
-    most partitions × patterns summaries of p² numbers each.
+    batch) and emits one small row per null pattern.  Executors merge these in
+    two steps, so that the driver gets one row of p² numbers per pattern.
     """
     p = len(cols)
     x = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    parts = x.mapInPandas(_sketch(cols), "mask long, n long, mean array<double>, m2 array<double>").collect()
-    out: dict[int, tuple[int, np.ndarray, np.ndarray]] = {}
-    for r in parts:
-        item = (int(r["n"]), np.array(r["mean"]), np.array(r["m2"]).reshape(p, p))
-        out[r["mask"]] = item if r["mask"] not in out else _merge(out[r["mask"]], item)
-    return out
+    schema = "mask long, part int, n long, mean array<double>, m2 array<double>"
+    parts = x.mapInPandas(_sketch(cols), "mask long, n long, mean array<double>, m2 array<double>")
+    some = parts.withColumn("part", F.spark_partition_id() % MERGED_APART).select("mask", "part", "n", "mean", "m2")
+    merged = some.groupBy("mask", "part").applyInPandas(_merged, schema).groupBy("mask").applyInPandas(_merged, schema)
+    return {r["mask"]: (int(r["n"]), np.array(r["mean"]), np.array(r["m2"]).reshape(p, p)) for r in merged.collect()}
+
+
+def _merged(summaries: pd.DataFrame) -> pd.DataFrame:
+    """One summary of all rows that the given ones stand for."""
+    total = None
+    for n, mean, m2 in zip(summaries["n"], summaries["mean"], summaries["m2"]):
+        item = (n, np.asarray(mean), np.asarray(m2).reshape(len(mean), len(mean)))
+        total = item if total is None else _merge(total, item)
+    first = summaries.iloc[:1]
+    return first.assign(n=[total[0]], mean=[total[1].tolist()], m2=[total[2].ravel().tolist()])
 
 
 def moments(df: DataFrame, cols: Sequence[str]) -> Moments:
@@ -181,37 +192,13 @@ def residual_moments(df: DataFrame, fit: OlsFit, features: Sequence[str], label:
     return {k: (row[k] or 0.0) for k in ("s1", "s2", "s3", "s4")}
 
 
-def durbin_watson(df: DataFrame, fit: OlsFit, features: Sequence[str], label: str,
-                  key: str = "user_session", parts: int = 64) -> float:
-    """Σ(eᵢ − eᵢ₋₁)² / Σeᵢ² with residuals in ``key`` order.
-
-    Rows are range-partitioned by key and written to the checkpoint folder
-    (fixing each row's block); differences inside a block come from a window
-    per block, and the block boundary terms from a table with one row per
-    block, so no single task holds all residuals.
-    """
-    e = residual_column(fit, features, label)
-    ranged = (
-        df.select(key, e.alias("e"))
-        .repartitionByRange(parts, key)
-        .withColumn("block", F.spark_partition_id())
-    )
-    shared_dir(df.sparkSession)
-    ranged = ranged.checkpoint(eager=True)
-    w = Window.partitionBy("block").orderBy(key)
-    inner = ranged.withColumn("d", F.col("e") - F.lag("e").over(w)).agg(
-        F.sum(F.col("d") ** 2).alias("num"), F.sum(F.col("e") ** 2).alias("den")
-    ).collect()[0]
-    edges = ranged.groupBy("block").agg(
-        F.min_by("e", key).alias("first"), F.max_by("e", key).alias("last")
-    )
-    ordered = Window.orderBy("block")
-    boundary = edges.withColumn("prev_last", F.lag("last").over(ordered)).agg(
-        F.sum((F.col("first") - F.col("prev_last")) ** 2).alias("b")
-    ).collect()[0]["b"] or 0.0
-    num = (inner["num"] or 0.0) + boundary
-    den = inner["den"] or 0.0
-    return num / den if den > 0 else float("nan")
+def durbin_watson(df: DataFrame, fit: OlsFit, features: Sequence[str], label: str, key: str = "user_session") -> float:
+    """Σ(eᵢ − eᵢ₋₁)² / Σeᵢ² with residuals in ``key`` order."""
+    blocked = in_blocks(df.select(key, residual_column(fit, features, label).alias("e")), [key], "residuals")
+    blocked = with_earlier(blocked, _last=(F.max_by("e", key), F.last))
+    before = F.coalesce(F.lag("e").over(Window.partitionBy(BLOCK).orderBy(key)), "_last")
+    row = blocked.withColumn("d", F.col("e") - before).agg(F.sum(F.col("d") ** 2).alias("num"), F.sum(F.col("e") ** 2).alias("den")).first()
+    return (row["num"] or 0.0) / row["den"] if row["den"] else float("nan")
 
 
 COEFFICIENT_SCHEMA = StructType([
