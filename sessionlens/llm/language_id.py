@@ -54,7 +54,7 @@ def _slots(grams: np.ndarray) -> list[np.ndarray]:
 
 @dataclass
 class LanguageFilters:
-    """``masks`` holds for every slot the languages, as bits in the order of ``languages``."""
+    """``masks`` holds for every slot the languages, as bits in the order of ``languages``, a row per 64 of them."""
 
     languages: list[str]
     masks: np.ndarray
@@ -62,25 +62,25 @@ class LanguageFilters:
     def shares(self, texts: Texts) -> np.ndarray:
         """Per text and language, the share of n-grams contained, corrected for false positives."""
         grams, owner = ngrams(texts)
-        masks = np.full(len(grams), ~np.uint64(0))
-        for slot in _slots(grams):
-            masks &= self.masks[slot]
+        slots = _slots(grams)
         firsts = np.searchsorted(owner, np.arange(len(texts) + 1))
         total = np.maximum(np.diff(firsts), 1)
         shares = np.zeros((len(texts), len(self.languages)))
-        for bit in range(len(self.languages)):
-            one = np.uint64(bit)
-            chance = ((self.masks >> one) & np.uint64(1)).mean() ** HASHES
-            hits = np.concatenate([[0], np.cumsum((masks >> one) & np.uint64(1))])
+        for language in range(len(self.languages)):
+            word, bit = self.masks[language // 64], np.uint64(language % 64)
+            if bit == 0:
+                masks = np.bitwise_and.reduce([word[slot] for slot in slots])
+            chance = ((word >> bit) & np.uint64(1)).mean() ** HASHES
+            hits = np.concatenate([[0], np.cumsum((masks >> bit) & np.uint64(1))])
             share = np.diff(hits[firsts].astype(np.int64)) / total
-            shares[:, bit] = np.clip((share - chance) / max(1 - chance, 1e-9), 0, 1)
+            shares[:, language] = np.clip((share - chance) / max(1 - chance, 1e-9), 0, 1)
         return shares
 
 
 def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageFilters:
     """Fill the filters from all labelled texts; rows with a null text or language teach nothing.
 
-    At most 64 languages fit.  The driver receives the filters' slots only.
+    The driver receives the filters' slots only.
     """
     labelled = docs.select(F.col(text).cast("string").alias("text"), F.col(lang).cast("string").alias("lang"))
     labelled = labelled.filter("text is not null and lang is not null")
@@ -88,9 +88,7 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang") ->
     counts = stored(counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")), "language-ngrams")
     totals = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     languages = sorted(totals)
-    if len(languages) > 64:
-        raise ValueError(f"{len(languages)} languages; the filters hold 64")
-    masks = np.zeros(SLOTS, np.uint64)
+    masks = np.zeros((-(-len(languages) // 64), SLOTS), np.uint64)
     if languages:
         bits = {name: i for i, name in enumerate(languages)}
         known = F.create_map(*[F.lit(x) for name, i in bits.items() for x in (name, i)])
@@ -99,9 +97,9 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang") ->
         spread = rates.groupBy("gram").agg(F.max("rate").alias("top"), F.collect_list(F.struct("bit", "rate")).alias("all"))
         within = F.filter("all", lambda x: (x["rate"] >= RARE) & (x["rate"] >= FOREIGN * F.col("top")))
         members = spread.select("gram", F.explode(F.transform(within, lambda x: x["bit"])).alias("bit"))
-        table = members.mapInArrow(_placed, "slot long, mask long")
-        table = table.groupBy("slot").agg(F.bit_or("mask").alias("mask")).toArrow()
-        masks[table["slot"].to_numpy()] = table["mask"].to_numpy().view(np.uint64)
+        table = members.mapInArrow(_placed, "word long, slot long, mask long")
+        table = table.groupBy("word", "slot").agg(F.bit_or("mask").alias("mask")).toArrow()
+        masks[table["word"].to_numpy(), table["slot"].to_numpy()] = table["mask"].to_numpy().view(np.uint64)
     return LanguageFilters(languages, masks)
 
 
@@ -117,9 +115,12 @@ def _counted(batches):
 
 def _placed(batches):
     for batch in batches:
-        mask = np.uint64(1) << batch["bit"].to_numpy().astype(np.uint64)
+        word, bit = np.divmod(batch["bit"].to_numpy().astype(np.int64), 64)
+        mask = np.uint64(1) << bit.astype(np.uint64)
         for slot in _slots(batch["gram"].to_numpy()):
-            yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int64)), pa.array(mask.view(np.int64))], ["slot", "mask"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(word), pa.array(slot.astype(np.int64)), pa.array(mask.view(np.int64))], ["word", "slot", "mask"]
+            )
 
 
 def identify(docs: DataFrame, filters: LanguageFilters, text: str = "text", keep: list[str] | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
@@ -150,7 +150,11 @@ def duplicate_groups_of_documents(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """Keep the document with the smallest id of each group; rows without an id stay."""
+    """Keep the document with the smallest id of each group; rows without an id stay.
+
+    Of rows that repeat an id, the one with the smallest hash of its text stays.
+    """
     others = near_duplicates(docs).filter("not kept").select("doc_id")
-    one_each = docs.filter("doc_id is not null").join(others, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return one_each.select(docs.columns).unionAll(docs.filter("doc_id is null"))
+    versions = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
+    kept = docs.filter("doc_id is not null").join(others, "doc_id", "left_anti").withColumn("_version", F.row_number().over(versions))
+    return kept.filter("_version = 1").select(docs.columns).unionAll(docs.filter("doc_id is null"))

@@ -23,7 +23,7 @@ from sessionlens.llm.texts import Texts, annotate, chunks, documents, packed, sc
 GOOD, BAD, SILENT = 1, 0, 2
 #: Hashed features of the linear scorer.
 FEATURES = 1 << 16
-#: Texts, about, at most on which the scorer's offset and scale are fit.
+#: Different texts, about, at most on which the scorer's offset and scale are fit.
 FIT_ROWS = 50_000
 
 _BYTES = np.arange(256)
@@ -72,7 +72,7 @@ def measures(texts: Texts) -> dict[str, np.ndarray]:
     again = np.concatenate([[0], np.cumsum(found.hashes[1:] == found.hashes[:-1])])
     last = np.maximum(found.firsts[1:] - 1, 0)
     stutter = np.where(np.diff(found.firsts) > 1, again[last] - again[np.minimum(found.firsts[:-1], last)], 0)
-    lines = [t.split("\n") for t in texts.strings()]
+    lines = [[x for x in t.split("\n") if x and not x.isspace()] or [""] for t in texts.strings()]
     return {
         "symbols": _sums(_SYMBOL[data], offsets) / characters,
         "capitals": _sums(_UPPER[data], offsets) / letters,
@@ -193,12 +193,13 @@ def _calibrated(rows: DataFrame, total: int, model: LabelModel, scorer: Scorer)
     """Fit the scorer's offset and scale to the label model's probabilities by Newton's method."""
     fields = StructType([StructField("margin", DoubleType()), StructField("good", DoubleType())])
     work = lambda: lambda texts: [pa.array(scorer.margins(texts)), pa.array(model.posterior(votes(texts)))]
-    sample = annotate(rows.filter(sampled(FIT_ROWS, total, "text")), work, fields, "text", []).toArrow()
+    # All copies of a text are in the sample or none, so they arrive as one row with their number.
+    sample = annotate(rows.filter(sampled(FIT_ROWS, total, "text")), work, fields, "text", []).groupBy("margin", "good").count().toArrow()
     x = np.stack([np.ones(sample.num_rows), sample["margin"].to_numpy()], 1)
-    good, beta = sample["good"].to_numpy(), np.array([0.0, 1.0])
+    good, copies, beta = sample["good"].to_numpy(), sample["count"].to_numpy(), np.array([0.0, 1.0])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
-        beta = beta + np.linalg.solve((x.T * (p * (1 - p))) @ x + 0.1 * np.eye(2), x.T @ (good - p) - 0.1 * beta)
+        beta = beta + np.linalg.solve((x.T * (copies * p * (1 - p))) @ x + 0.1 * np.eye(2), x.T @ (copies * (good - p)) - 0.1 * beta)
     return Scorer(scorer.weights, *beta.tolist())
 
 

@@ -113,9 +113,10 @@ def similar_vectors(
     usable = rows.filter("unit is not null and label is not null").withColumn("width", F.size("unit"))
     found = []
     for group in usable.groupBy("width").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("label").alias("labels")).collect():
-        if group["width"] < 2:
-            continue
         same = usable.filter(F.col("width") == group["width"]).select("id", "label", "unit")
+        if group["width"] == 1:
+            found.append(_of_one_sign(same))
+            continue
         sample = same.filter(sampled(SAMPLE, group["n"], "id")).toArrow()
         codewords = min(CODEWORDS, math.ceil(math.sqrt(group["n"] / group["labels"] / CELL)) + 1)
         index = fit(unit_vectors(_matrix(sample["unit"])), codewords, cosine, recall)
@@ -136,6 +137,12 @@ def similar_vectors(
     )
 
 
+def _of_one_sign(rows: DataFrame) -> DataFrame:
+    """The links of vectors of one component, which have cosine 1 or -1."""
+    signs = rows.groupBy("label", "unit").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("root"))
+    return rows.join(signs.filter("n > 1"), ["label", "unit"]).select("id", (F.col("n") - 1).alias("links"), "root")
+
+
 def _linked(rows: DataFrame, index: MultiIndex, cosine: float) -> DataFrame:
     """Per block, the number of links of each vector and the smallest vector it is connected to."""
     seek = "id long, label string, cell long, stays boolean, unit array<double>"

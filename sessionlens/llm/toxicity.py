@@ -2,8 +2,8 @@
 
 Texts are folded first: lower case, look-alike characters and digits become the
 letters they stand for, and everything between letters becomes one space.  The
-lexicon holds beginnings of words that labelled toxic texts use far more often
-than others.  An Aho-Corasick automaton finds all of them in one pass, unless
+lexicon holds beginnings of words, and short words, that labelled toxic texts use
+far more often than others.  An Aho-Corasick automaton finds all of them in one pass, unless
 they lie in a phrase that is known to be harmless; a logistic curve turns the
 weights found, normalised by the text's length, into a score.
 """
@@ -30,14 +30,12 @@ LOOKALIKES = "аеорсухіјѕкмтнвԁɡѵαβεικνορτυχ" + "013
 LETTERS = "aeopcyxijskmtnbdgvabeiknoptux" + "oleastbase"
 #: Phrases in which an otherwise offensive word is harmless.
 HARMLESS = ("trash can", "trash bin", "trash bag", "garbage can", "clown fish", "pond scum", "hell of a")
-#: Lengths of word beginnings that the lexicon may hold.
+#: Lengths of word beginnings that the lexicon may hold; shorter words count whole, with the space behind them.
 SHORTEST, LONGEST = 4, 12
 #: Evidence (log-likelihood ratio, natural logarithm times two) that a beginning marks toxic texts.
 EVIDENCE = 24.0
 #: Least weight of an entry: the natural logarithm of how much likelier a toxic text contains it.
 WEIGHT = 1.5
-#: Entries of the lexicon at most, strongest evidence first, so that a task can hold it.
-ENTRIES = 50_000
 #: Labelled texts, about, at most on which the lexicon is learned and on which the curve is fit.
 LEARN_ROWS, FIT_ROWS = 400_000, 100_000
 
@@ -131,12 +129,14 @@ def learn_lexicon(texts: DataFrame, harmless: tuple[str, ...] = HARMLESS, text:
     evidence = _evidence(F.col("bad"), F.col("good"), bad, n - bad)
     counted = [F.sum("toxic").cast("double").alias("bad"), F.sum(1 - F.col("toxic")).cast("double").alias("good")]
     words = rows.select("toxic", F.explode(F.array_distinct(F.split("text", " "))).alias("word"))
-    words = words.filter(F.length("word") >= SHORTEST).groupBy("word").agg(*counted)
+    words = words.filter("word <> ''").groupBy("word").agg(*counted)
     ends = F.sequence(F.lit(SHORTEST), F.least(F.length("word"), F.lit(LONGEST)))
-    starts = words.select("bad", "good", F.explode(F.transform(ends, lambda k: F.substring("word", F.lit(1), k))).alias("term"))
+    begins = F.transform(ends, lambda k: F.substring("word", F.lit(1), k))
+    whole = F.array(F.concat("word", F.lit(" ")))
+    starts = words.select("bad", "good", F.explode(F.when(F.length("word") < SHORTEST, whole).otherwise(begins)).alias("term"))
     starts = starts.groupBy("term").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
     likely = starts.withColumn("evidence", evidence).filter((F.col("evidence") >= EVIDENCE) & (F.col("bad") > F.col("good")))
-    ranked = likely.orderBy(F.desc("evidence"), F.desc(F.length("term")), "term").limit(ENTRIES)
+    ranked = likely.orderBy(F.desc("evidence"), F.desc(F.length("term")), "term")
     return _weighed(rows, Lexicon(dict.fromkeys(_apart([r["term"] for r in ranked.collect()]), 1.0), harmless), n, bad)
 
 

@@ -109,3 +109,10 @@ def test_vectors_that_link_with_nothing(spark):
     linked = {1: (2, 1, True), 2: (2, 1, False), 11: (2, 1, False)}
     assert found == linked | {i: (0, i, True) for i in (3, 4, 5, 6, 7, 8, 9, 10, 12)}
     assert similar_vectors(frame.filter("false")).count() == 0
+
+
+def test_vectors_of_one_component_link_by_sign(spark):
+    rows = [(1, [1.0], 0), (2, [-3.0], 0), (3, [2.5], 0), (4, [1e-9], 0), (5, [0.0], 0), (6, [7.0], 1), (7, [-1.0], 0)]
+    found = similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found} == {
+        1: (2, 1), 3: (2, 1), 4: (2, 1), 2: (1, 2), 7: (1, 2), 5: (0, 5), 6: (0, 6)}

@@ -8,18 +8,21 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from sessionlens.llm import decontaminate
 from sessionlens.llm.byte_pairs import BytePairs
 from sessionlens.llm.context_tree import DEPTH, log_gamma
 from sessionlens.llm.decontaminate import find_passages
 from sessionlens.llm.language_id import identify, learn_languages
 from sessionlens.llm.language_model import score_texts
 from sessionlens.llm.licences import TEXTS, find_licences
-from sessionlens.llm.quality import BAD, GOOD, SILENT, fit_label_model, learn_quality, score_quality
+from sessionlens.llm.quality import BAD, GOOD, SILENT, fit_label_model, learn_quality, measures, score_quality
 from sessionlens.llm.sharding import best_fit_decreasing, pack
+from sessionlens.llm.texts import packed
 from sessionlens.llm.token_digests import TOKENIZER, token_digests, tokenizer_text
 from sessionlens.llm.toxicity import Lexicon, learn_lexicon, score_toxicity
 
@@ -61,6 +64,54 @@ def test_languages_of_unseen_texts(spark, odd_docs, no_docs):
     assert {r["lang_pred"] for r in identify(odd_docs, nothing).collect()} == {"und"}
 
 
+def test_more_languages_than_bits_in_a_word(spark):
+    rng = random.Random(5)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    tongues = {f"l{i:02}": ["".join(rng.choices(letters, k=3)) for _ in range(5)] for i in range(70)}
+    rows = [(lang, spoken(rng, s, 40)) for lang, s in tongues.items() for _ in range(6)]
+    filters = learn_languages(spark.createDataFrame(rows, "lang string, text string"))
+    assert filters.masks.shape[0] == 2
+    fresh = spark.createDataFrame([(lang, spoken(rng, s, 15)) for lang, s in tongues.items()], "lang string, text string")
+    assert identify(fresh, filters).filter("doc.lang = lang_pred").count() == 70
+
+
+def test_shares_are_those_of_exact_sets(spark):
+    rng = random.Random(6)
+    tongues = {"aa": ["ka", "lo", "mi"], "bb": ["lo", "mi", "er"], "cc": ["ar", "el", "os"]}
+    known = {lang: [spoken(rng, s, 50) for _ in range(20)] for lang, s in tongues.items()}
+    filters = learn_languages(spark.createDataFrame([(lang, t) for lang in known for t in known[lang]], "lang string, text string"))
+    runs = lambda t: [r for r in (f"   {t}   "[i : i + 4] for i in range(len(t) + 3)) if r[1] != " "]
+    rates = {lang: Counter(r for t in texts for r in runs(t)) for lang, texts in known.items()}
+    rate = lambda lang, r: rates[lang][r] / rates[lang].total()
+    holds = lambda lang, r: rate(lang, r) > 0 and rate(lang, r) >= 0.1 * max(rate(x, r) for x in rates)
+    texts = [spoken(rng, ["ka", "lo", "mi", "er", "ar", "zu"], 30) for _ in range(50)]
+    found = filters.shares(packed(pa.array(texts, pa.large_string())))
+    exact = [[np.mean([holds(lang, r) for r in runs(t)]) for lang in sorted(rates)] for t in texts]
+    assert np.abs(found - np.array(exact)).max() < 0.01
+
+
+def test_short_words_count_whole(spark):
+    rng = random.Random(3)
+    # "zog" and "뷁쀍" are made-up insults; "zogan" is a harmless word that begins like one.
+    text = lambda toxic: " ".join(rng.choices(["river", "stone", "zogan", "an", "of"], k=20) + [rng.choice(["zog", "뷁쀍"])] * toxic)
+    rows = [(text(i % 4 == 0), int(i % 4 == 0)) for i in range(600)]
+    lexicon = learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
+    assert set(lexicon.weights) == {"zog ", "뷁쀍 "}
+    scores = score_toxicity(spark.createDataFrame([("stone ZOG!",), ("zogan stone",), ("river 뷁쀍",)], "text string"), lexicon)
+    assert [r["score"] >= 0.5 for r in scores.collect()] == [True, False, True]
+
+
+def test_matches_are_those_of_a_scan():
+    rng = random.Random(2)
+    terms, harmless = ["abba", "abc ", "ca ", "bacc"], ("ca ab", "abba a")
+    lexicon = Lexicon(dict.fromkeys(terms, 1.0), harmless)
+    for _ in range(500):
+        text = " " + " ".join("".join(rng.choices("abc", k=rng.randrange(1, 6))) for _ in range(12)) + " "
+        quiet = [(m.start(1), m.end(1)) for p in harmless for m in re.finditer(f"(?=( {p} ))", text)]
+        spots = [(t, m.start(1), m.end(1)) for t in terms for m in re.finditer(f"(?=( {t}))", text)]
+        assert lexicon.matches(text) == Counter(t for t, a, b in spots if not any(x <= a and b <= y for x, y in quiet))
+
+
 def test_toxic_words_are_learned_and_found_in_disguise(spark, odd_docs, no_docs):
     rng = random.Random(8)
     plain = ["river", "stone", "cloud", "green", "table", "letter", "window", "garden"]
@@ -107,6 +158,14 @@ def test_quality_prefers_prose_to_junk(spark, odd_docs, no_docs):
     assert score_quality(no_docs, *learn_quality(no_docs)).count() == 0
 
 
+def test_blank_lines_are_not_repeated_lines():
+    rng = random.Random(1)
+    text = "\n\n".join(spoken(rng, ["the", "ri", "ver", "of"], 30) for _ in range(10))
+    found = measures(packed(pa.array([text, "", "\n\n", "a\na\n\na"], pa.large_string())))
+    assert found["repeated_lines"].tolist() == [0, 0, 0, pytest.approx(2 / 3)]
+    assert found["words_per_line"][0] == 30
+
+
 def test_log_gamma():
     x = np.array([0.5, 1, 1.5, 2, 7.25, 100, 1e6])
     assert np.allclose(log_gamma(x), [math.lgamma(v) for v in x], rtol=1e-9, atol=1e-9)
@@ -267,7 +326,9 @@ def hits(text, items, window=13):
     return len(words), len(hit), sorted(found)
 
 
-def test_benchmark_passages_match_a_scan(spark, odd_docs, no_docs):
+@pytest.mark.parametrize("block", [8_000_000, 40])
+def test_benchmark_passages_match_a_scan(spark, odd_docs, no_docs, monkeypatch, block):
+    monkeypatch.setattr(decontaminate, "BLOCK_BYTES", block)
     rng = random.Random(12)
     vocabulary = ["to", "be", "or", "not", "é", "x1"]
     items = [(i, " ".join(rng.choices(vocabulary, k=n))) for i, n in enumerate([3, 5, 13, 20, 40])] + [(9, None), (10, "!!"), (None, "be be be be")]
@@ -298,6 +359,15 @@ def test_shards_are_even_and_keep_equal_texts_together(spark, odd_docs, no_docs)
     assert pack(odd_docs).count() == odd_docs.count() and pack(no_docs).count() == 0
 
 
+def test_a_text_with_most_of_the_bytes_is_spread(spark):
+    docs = spark.createDataFrame([(i, "copy" * 50 if i % 3 else "x" * (i % 97)) for i in range(900)], "doc_id long, text string")
+    rows = pack(docs, 8).collect()
+    loads = Counter()
+    for r in rows:
+        loads[r["shard"]] += r["size"]
+    assert len(rows) == 900 and len(loads) == 8 and max(loads.values()) <= 1.1 * min(loads.values())
+
+
 def test_best_fit_takes_the_tightest_shard():
     runs, shards = best_fit_decreasing([(6, 1), (5, 1), (4, 1), (3, 1), (2, 1)], 10)
     assert shards == 2 and {(size, shard) for size, _, shard in runs} == {(6, 0), (5, 1), (4, 0), (3, 1), (2, 1)}
