@@ -3,14 +3,16 @@
 1. Every distinct text gets a signature of its word shingles, cut into bands.
    Texts that agree in a band are linked to the band's smallest document, so a
    band of any size costs one link per text; connected texts form a candidate group.
-2. The texts of a candidate group are brought together once, in blocks, and all
-   pairs are compared exactly inside the tasks.  Tasks return no pairs but a
-   spanning forest of the links found.
+2. The texts of a candidate group are brought together in blocks and compared
+   exactly inside the tasks.  Tasks return no pairs but a spanning forest of the
+   links found.  Between the blocks of a large group, only texts that are not yet
+   connected to its main part are compared again.
 3. Connected components of those links are the groups of near-duplicates.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -93,6 +95,52 @@ def _links(table: pa.Table, size: int, similarity: float, repeats: bool) -> pa.T
     return pa.table({"a": ids[root != ids], "b": root[root != ids]})
 
 
+def _dealt(members: DataFrame) -> DataFrame:
+    """Deal the members of each group into ``blocks`` of about ``BLOCK``; each gets its ``block``."""
+    sizes = members.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    return members.join(sizes, "group").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+
+
+def _linked(rows: DataFrame, members: DataFrame, by: list[str], compare: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """Fetch the members' texts and compare all that agree in the columns ``by``."""
+    # Grouped texts grow with the corpus, so this join is a shuffle at every size.
+    texts = rows.join(members.hint("merge"), "id").select("id", "text", *by)
+    return texts.groupBy(*by).applyInArrow(lambda table: compare(table), "a long, b long")
+
+
+def _across_blocks(rows: DataFrame, large: DataFrame, links: DataFrame, compare: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """Links between the blocks of large groups, given those inside blocks.
+
+    Copies of one text mostly hang together already, so one text of each connected
+    part is compared with those of other parts first.  Then only texts outside a
+    group's largest part can still have links that matter; these meet all texts
+    of the group.  Shuffled texts thus grow with a group's size, and with its
+    square only as far as its texts really differ.
+    """
+    inside = links.join(large.select(F.col("id").alias("a")), "a", "left_semi")
+
+    def parts(known: DataFrame) -> DataFrame:
+        part_of = components(known).withColumnRenamed("node", "id")
+        found = large.join(part_of, "id", "left").select("id", "group", F.coalesce("component", "id").alias("part"))
+        return stored(found, "connected-parts")
+
+    heads = parts(inside).select("group", F.col("part").alias("id")).distinct()
+    bridges = stored(_linked(rows, _dealt(heads), ["group", "block"], compare), "near-duplicate-bridges")
+    members = parts(inside.unionAll(bridges))
+    counted = members.groupBy("group", "part").agg(F.count(F.lit(1)).alias("n"))
+    largest = counted.groupBy("group").agg(F.max(F.struct("n", "part"))["part"].alias("largest"))
+    rest = _dealt(members.join(largest, "group").filter("part <> largest").select("id", "group"))
+    rest = rest.select("id", "group", F.col("blocks").alias("rest_blocks"), F.col("block").alias("rest_block"))
+    everyone = _dealt(members.select("id", "group").join(rest.select("group").distinct(), "group"))
+    sizes = everyone.select("group", "blocks").distinct().join(rest.select("group", "rest_blocks").distinct(), "group")
+    each = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+    pairs = rest.join(sizes.select("group", "blocks"), "group").select("id", "group", "rest_block", each("blocks").alias("block"))
+    pairs = pairs.unionByName(
+        everyone.join(sizes.select("group", "rest_blocks"), "group").select("id", "group", each("rest_blocks").alias("rest_block"), "block")
+    )
+    return bridges.unionAll(_linked(rows, pairs, ["group", "rest_block", "block"], compare))
+
+
 def near_duplicates(
     docs: DataFrame,
     size: int = SHINGLE,
@@ -126,14 +174,12 @@ def near_duplicates(
     candidates = banded.join(shared, "band").select(F.col("id").alias("a"), F.col("first").alias("b"))
     group = components(candidates)
     group = group.unionAll(group.select("component", "component").distinct()).toDF("id", "group")
-    sizes = group.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    placed = group.join(sizes, "group").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    meets = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    # Grouped texts grow with the corpus, so this join is a shuffle at every size.
-    texts = rows.join(placed.hint("merge"), "id").select("id", "text", "group", "block", meets.alias("other"))
-    blocks = texts.groupBy("group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     compare = partial(_links, size=size, similarity=similarity, repeats=repeats)
-    links = blocks.applyInArrow(lambda table: compare(table), "a long, b long")
+    placed = _dealt(group)
+    links = stored(_linked(rows, placed.select("id", "group", "block"), ["group", "block"], compare), "near-duplicate-links")
+    large = stored(placed.filter("blocks > 1").select("id", "group"), "large-candidate-groups")
+    if not large.isEmpty():
+        links = links.unionAll(_across_blocks(rows, large, links, compare))
 
     class_of = components(links.unionAll(copies))
     ids = signed.select("id").distinct().join(class_of.withColumnRenamed("node", "id"), "id", "left")

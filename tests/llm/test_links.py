@@ -4,7 +4,9 @@ import itertools
 import random
 
 import numpy as np
+import pytest
 
+import sessionlens.llm.near_duplicates as near_duplicates_module
 from sessionlens.llm.components import components
 from sessionlens.llm.dart_minhash import signatures
 from sessionlens.llm.near_duplicates import drop_near_duplicates, near_duplicates
@@ -60,10 +62,17 @@ def edited_texts():
             for _ in range(edits):
                 words[rng.randrange(150)] = rng.choice(vocabulary)
             texts.append(" ".join(words))
+    # A long chain: each text differs a little from the one before, the ends differ wholly.
+    words = rng.choices(vocabulary, k=150)
+    for step in range(40):
+        words[(step * 7) % 150] = rng.choice(vocabulary)
+        texts.append(" ".join(words))
     return texts
 
 
-def test_near_duplicates_match_brute_force(spark):
+@pytest.mark.parametrize("block", [256, 7])
+def test_near_duplicates_match_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates_module, "BLOCK", block)
     texts = edited_texts()
     sets = [shingles(t) for t in texts]
     alike = lambda a, b: len(sets[a] & sets[b]) / len(sets[a] | sets[b])
