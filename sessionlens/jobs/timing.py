@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sessionlens.jobs.common import train_events
-from sessionlens.operators import timing
+from sessionlens.jobs.common import test_events, train_events
+from sessionlens.operators import journeys, timing
 from sessionlens.plans import features
 
 
@@ -31,6 +31,17 @@ def late_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return timing.late_events(train_events(spark, data_dir))
 
 
+def sessions_from_inactivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled log with sessions cut anew at pauses, as for logs without session keys."""
+    return journeys.sessions_from_inactivity(train_events(spark, data_dir))
+
+
+def purchase_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long and how many visits purchases took, over both logs."""
+    both = train_events(spark, data_dir).unionByName(test_events(spark, data_dir), allowMissingColumns=True)
+    return journeys.purchase_journeys(both)
+
+
 SESSION_TIMING_FEATURES_SQL = f"""
 WITH f AS ({features.TRAIN_FEATURE_MATRIX_SQL}),
 g AS (SELECT user_session, coalesce(avg(g), 0.0) AS gap_mean,

@@ -51,19 +51,35 @@ def data_fingerprint(spark: SparkSession, *paths: str, settings: str = "") -> st
     other settings, is never reused.  Files are listed by the input's own file
     system, local or not.
     """
-    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
     digest = hashlib.sha1(settings.encode())
     for p in paths:
-        path = jvm.org.apache.hadoop.fs.Path(p)
-        files = path.getFileSystem(conf).listFiles(path, True)
-        found = []
-        while files.hasNext():
-            status = files.next()
-            found.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
+        found = [f"{name}:{size}:{changed}" for changed, name, size in _files(spark, p)]
         digest.update("\n".join([p, *sorted(found)]).encode())
     return digest.hexdigest()[:16]
 
 
+def _files(spark: SparkSession, path: str) -> list[tuple[int, str, int]]:
+    """Time of change, name and size of all files under ``path``."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(place, True)
+    found = []
+    while files.hasNext():
+        status = files.next()
+        found.append((status.getModificationTime(), str(status.getPath()), status.getLen()))
+    return found
+
+
+def stream_dir(spark: SparkSession, kind: str, path: str) -> str:
+    """Stable folder for the progress of ``kind`` over a log that grows by new files.
+
+    It is named after the log's oldest file, so a restarted job finds its
+    progress, while a log that was replaced starts anew.
+    """
+    first = min(_files(spark, path), default=None)
+    name = hashlib.sha1(f"{path}\n{first}".encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/sessionlens/streams/{kind}-{name}"
+
+
 def artefact_dir(spark: SparkSession, kind: str, *inputs: str, settings: str = "") -> str:
     """Stable folder for the versions of an artefact of ``kind`` derived from ``inputs``."""
     return f"{shared_dir(spark)}/sessionlens/{kind}/{data_fingerprint(spark, *inputs, settings=settings)}"

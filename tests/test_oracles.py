@@ -11,7 +11,7 @@ from sessionlens.jobs import features as fj
 from sessionlens.jobs import loading as lj
 from sessionlens.jobs import streams as sj
 from sessionlens.jobs import timing as tj
-from sessionlens.operators import carts, dedup, explore, funnel, overlap, products, profile, sessions, timing, users
+from sessionlens.operators import carts, dedup, explore, funnel, journeys, overlap, products, profile, sessions, timing, users
 from sessionlens.plans import drift, history
 from sessionlens.plans import features as pf
 
@@ -73,6 +73,8 @@ CASES = {
     "session_gap_stats": (tj.session_gap_stats, timing.SESSION_GAP_STATS_SQL),
     "session_duration": (tj.session_duration, timing.SESSION_DURATION_SQL),
     "session_timing_features": (tj.session_timing_features, tj.SESSION_TIMING_FEATURES_SQL),
+    "sessions_from_inactivity": (tj.sessions_from_inactivity, journeys.SESSIONS_FROM_INACTIVITY_SQL),
+    "purchase_journeys": (tj.purchase_journeys, journeys.PURCHASE_JOURNEYS_SQL),
     "late_event_audit": (tj.late_event_audit, timing.LATE_EVENT_AUDIT_SQL),
     "feature_correlation_matrix": (dj.feature_correlation_matrix, dj.FEATURE_CORRELATION_MATRIX_SQL),
     "streaming_product_popularity": (sj.streaming_product_popularity, products.PRODUCT_POPULARITY_SQL),
@@ -122,3 +124,18 @@ def test_matches_reference_sql_on_clean_tables(spark, duck_for, name):
     path, con = duck_for(CLEAN)
     job, text = CASES[name]
     assert_same(job(spark, path).toPandas(), con.execute(text).df())
+
+
+def test_the_high_value_pivot_holds_the_above_average_pairs(spark, duck_for):
+    path, _ = duck_for(DIRTY)
+    wide = ej.high_value_type_category_pivot(spark, path).toPandas().set_index("event_type")
+    long = ej.above_average_type_categories(spark, path).toPandas()
+    assert wide.count().sum() == len(long)
+    assert all(wide.loc[r.event_type, r.category_id] == pytest.approx(r.session_value) for r in long.itertuples())
+
+
+@pytest.mark.parametrize("name", ["sessions_from_inactivity", "event_gaps", "point_in_time_training_table"])
+def test_ordered_scans_cross_from_block_to_block(spark, duck_for, many_blocks, name):
+    path, con = duck_for(DIRTY)
+    job, text = CASES[name]
+    assert_same(job(spark, path).toPandas(), con.execute(text).df())
