@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionlens.jobs.common import table_path, test_events, train_events
-from sessionlens.operators import carts, products, sessions, users
+from sessionlens.operators import carts, products, related, sessions, users
 from sessionlens.plans import drift, features, history
 from sessionlens.schema import feature_columns
 from sessionlens.storage import artefact_dir, current, publish
@@ -154,3 +154,8 @@ def train_test_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def open_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products left in baskets over both logs."""
     return carts.open_carts(train_events(spark, data_dir), test_events(spark, data_dir))
+
+
+def related_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What visitors also looked at, per product, over both logs."""
+    return related.related_products(train_events(spark, data_dir), test_events(spark, data_dir))

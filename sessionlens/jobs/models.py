@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlens.functions.ratios import restore_target
-from sessionlens.jobs.common import stored_log, table_path, test_events
+from sessionlens.jobs.common import stored_log, table_path, test_events, train_events
 from sessionlens.jobs.features import point_in_time_training_table, stored_conversion
 from sessionlens.jobs.features import stored_training_table as training_table_job
 from sessionlens.operators.products import product_statistics
-from sessionlens.plans import features, models
+from sessionlens.plans import features, models, returns
 from sessionlens.plans.features import LABEL
 from sessionlens.schema import FEATURE_EVENT_TYPES, feature_columns
 from sessionlens.sources.events import read_events_csv, read_predictions_csv, write_predictions_csv, write_table
@@ -249,3 +249,30 @@ def holdout_by_time(spark: SparkSession, data_dir: str, share: float = 0.2) -> D
     before = F.col("session_date") < F.lit(cutoff)
     scored = _fit_and_score(dated.filter(before), dated.filter(~before), run_dir(spark, "holdout_by_time"))
     return scored.select(F.lit(cutoff).alias("cutoff_date"), "*")
+
+
+def returns_dir(spark: SparkSession, data_dir: str) -> str:
+    return artefact_dir(spark, "returns_model", table_path(data_dir, "train_events"), table_path(data_dir, "test_events"))
+
+
+def returning_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who of the labelled log's users is in the later log, next to the chance predicted without knowing it.
+
+    A model fit on all users is saved for later logs; see :func:`chances_to_return`.
+    """
+    behaviour = returns.user_behaviour(train_events(spark, data_dir))
+    model, held_out = returns.learn_returns(returns.with_returned(behaviour, test_events(spark, data_dir)))
+    versions = returns_dir(spark, data_dir)
+    out = new_version(versions)
+    model.save(spark, out)
+    set_current(spark, versions, out)
+    return held_out
+
+
+def chances_to_return(spark: SparkSession, data_dir: str, log: DataFrame) -> DataFrame:
+    """The chance that each user of a typed ``log`` comes back after it, by the last saved model."""
+    folder = current(spark, returns_dir(spark, data_dir))
+    if folder is None:
+        raise ValueError("no saved model of returning users; run returning_users first")
+    chances = returns.return_chances(models.Predictor.load(spark, folder), returns.user_behaviour(log))
+    return chances.select(returns.USER, "probability")

@@ -11,7 +11,7 @@ from sessionlens.jobs import features as fj
 from sessionlens.jobs import loading as lj
 from sessionlens.jobs import streams as sj
 from sessionlens.jobs import timing as tj
-from sessionlens.operators import carts, dedup, explore, funnel, journeys, overlap, products, profile, sessions, timing, users
+from sessionlens.operators import carts, dedup, explore, funnel, journeys, overlap, products, profile, related, sessions, timing, users
 from sessionlens.plans import drift, history
 from sessionlens.plans import features as pf
 
@@ -47,6 +47,7 @@ CASES = {
     "point_in_time_training_table": (fj.point_in_time_training_table, history.POINT_IN_TIME_TRAINING_TABLE_SQL),
     "train_test_feature_drift": (fj.train_test_feature_drift, drift.TRAIN_TEST_FEATURE_DRIFT_SQL),
     "open_carts": (fj.open_carts, carts.OPEN_CARTS_SQL),
+    "related_products": (fj.related_products, related.RELATED_PRODUCTS_SQL),
     "calendar_distribution": (ej.calendar_distribution, explore.CALENDAR_DISTRIBUTION_SQL),
     "session_value_box_summary": (ej.session_value_box_summary, explore.SESSION_VALUE_BOX_SUMMARY_SQL),
     "session_value_outliers": (ej.session_value_outliers, explore.SESSION_VALUE_OUTLIERS_SQL),
@@ -119,7 +120,7 @@ def test_matches_reference_sql_on_dirty_tables(spark, duck_for, name):
 @pytest.mark.parametrize("name", ["train_feature_matrix", "test_feature_matrix", "training_table",
                                   "user_profiles", "session_owner", "late_event_audit",
                                   "session_value_box_summary", "split_overlap_user_products",
-                                  "session_conversion_by_day"])
+                                  "session_conversion_by_day", "related_products"])
 def test_matches_reference_sql_on_clean_tables(spark, duck_for, name):
     path, con = duck_for(CLEAN)
     job, text = CASES[name]
