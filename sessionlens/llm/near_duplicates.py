@@ -3,10 +3,13 @@
 1. Every distinct text gets a signature of its word shingles, cut into bands.
    Texts that agree in a band are linked to the band's smallest document, so a
    band of any size costs one link per text; connected texts form a candidate group.
-2. The texts of a candidate group are brought together once, in blocks, and all
-   pairs are compared exactly inside the tasks.  Tasks return no pairs but a
-   spanning forest of the links found.
-3. Connected components of those links are the groups of near-duplicates.
+2. The texts of a candidate group are brought together in blocks and all pairs are
+   compared exactly inside the tasks.  Tasks return no pairs but a spanning forest
+   of the links found.
+3. A group of several blocks sends a few anchor texts to all of them, which connects
+   the copies of a common text across blocks.  Texts outside the group's largest
+   part are then compared with those of all other blocks.
+4. Connected components of those links are the groups of near-duplicates.
 """
 
 from __future__ import annotations
@@ -31,6 +34,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 20, 6
 #: Texts of a candidate group that are compared at a time.
 BLOCK = 256
+#: Texts, about, that meet all others of a larger group.
+ANCHORS = 16
 
 
 def shingles(texts: Texts, size: int = SHINGLE, repeats: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -93,6 +98,35 @@ def _links(table: pa.Table, size: int, similarity: float, repeats: bool) -> pa.T
     return pa.table({"a": ids[root != ids], "b": root[root != ids]})
 
 
+def _dealt(members: DataFrame) -> DataFrame:
+    """Deal the members of each ``group`` into ``blocks`` of about ``BLOCK``; ``n`` counts them."""
+    sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("n")).withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
+    return members.join(sizes, "group").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+
+
+def _between_blocks(large: DataFrame, links: DataFrame) -> DataFrame | None:
+    """Which texts of ``large`` groups must still meet, given the ``links`` found inside blocks.
+
+    Texts of a group's largest connected part need no more links among themselves.
+    Each other text meets all blocks but its own, so what is sent grows with the
+    group's size times the number of blocks that the other texts fill.
+    """
+    part_of = components(links.join(large.select(F.col("id").alias("a")), "a", "left_semi")).withColumnRenamed("node", "id")
+    parts = stored(large.join(part_of, "id", "left").withColumn("part", F.coalesce("component", "id")), "candidate-parts")
+    counted = parts.groupBy("group", "part").agg(F.count(F.lit(1)).alias("members"))
+    largest = counted.groupBy("group").agg(F.max(F.struct("members", "part"))["part"].alias("part"))
+    others = _dealt(parts.join(largest, ["group", "part"], "left_anti").select("id", "group"))
+    others = stored(others.select("id", "group", F.col("blocks").alias("turns"), F.col("block").alias("turn")), "unconnected-texts")
+    if others.isEmpty():
+        return None
+    own = large.select("id", "group", "blocks", "block")
+    elsewhere = F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("block"))
+    seeking = others.join(own, ["id", "group"]).select("id", "group", "turn", F.explode(elsewhere).alias("block"))
+    turns = F.explode(F.sequence(F.lit(0), F.col("turns") - 1)).alias("turn")
+    held = own.join(others.select("group", "turns").distinct(), "group").select("id", "group", turns, "block")
+    return seeking.unionByName(held)
+
+
 def near_duplicates(
     docs: DataFrame,
     size: int = SHINGLE,
@@ -126,14 +160,19 @@ def near_duplicates(
     candidates = banded.join(shared, "band").select(F.col("id").alias("a"), F.col("first").alias("b"))
     group = components(candidates)
     group = group.unionAll(group.select("component", "component").distinct()).toDF("id", "group")
-    sizes = group.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    placed = group.join(sizes, "group").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    meets = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    # Grouped texts grow with the corpus, so this join is a shuffle at every size.
-    texts = rows.join(placed.hint("merge"), "id").select("id", "text", "group", "block", meets.alias("other"))
-    blocks = texts.groupBy("group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    placed = stored(_dealt(group), "candidate-groups")
+    # Grouped texts grow with the corpus, so joins with them are shuffles at every size.
+    texts = stored(rows.join(placed.hint("merge"), "id").select("text", *placed.columns), "candidate-texts", compression="zstd")
+    anchor = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("id", F.lit("anchor")), F.col("n")) < ANCHORS)
+    meets = F.when(anchor, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block"))
     compare = partial(_links, size=size, similarity=similarity, repeats=repeats)
-    links = blocks.applyInArrow(lambda table: compare(table), "a long, b long")
+    blocks = texts.select("id", "text", "group", F.explode(meets).alias("block")).groupBy("group", "block")
+    links = stored(blocks.applyInArrow(lambda table: compare(table), "a long, b long"), "near-duplicate-links")
+    large = placed.filter("blocks > 1")
+    between = None if large.isEmpty() else _between_blocks(large, links)
+    if between is not None:
+        met = texts.filter("blocks > 1").select("id", "text").join(between.hint("merge"), "id")
+        links = links.unionAll(met.groupBy("group", "block", "turn").applyInArrow(lambda table: compare(table), "a long, b long"))
 
     class_of = components(links.unionAll(copies))
     ids = signed.select("id").distinct().join(class_of.withColumnRenamed("node", "id"), "id", "left")

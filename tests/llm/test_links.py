@@ -70,9 +70,10 @@ def edited_texts():
     return texts
 
 
-@pytest.mark.parametrize("block", [256, 7])
-def test_near_duplicates_match_brute_force(spark, monkeypatch, block):
+@pytest.mark.parametrize("block, anchors", [(256, 16), (7, 1)])
+def test_near_duplicates_match_brute_force(spark, monkeypatch, block, anchors):
     monkeypatch.setattr(near_duplicates_module, "BLOCK", block)
+    monkeypatch.setattr(near_duplicates_module, "ANCHORS", anchors)
     texts = edited_texts()
     sets = [shingles(t) for t in texts]
     alike = lambda a, b: len(sets[a] & sets[b]) / len(sets[a] | sets[b])
