@@ -12,9 +12,13 @@ import hashlib
 import os
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Folders that this process wrote, by the table read back from them.
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder.
@@ -38,10 +42,25 @@ def stored(df: DataFrame, kind: str, **options: str) -> DataFrame:
 
     This cuts the lineage: later jobs reread the files instead of recomputing,
     also when executors are lost.  ``options`` go to the Parquet writer.
+    :func:`discard` deletes the table again.
     """
     path = run_dir(df.sparkSession, kind)
     df.write.options(**options).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _written[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that :func:`stored` returned, once everything made from them is stored itself.
+
+    Any other frame, such as one over an input table, is left alone.
+    """
+    for table in tables:
+        path = _written.pop(table, None)
+        if path:
+            place = table.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            place.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
 
 
 def data_fingerprint(spark: SparkSession, *paths: str, settings: str = "") -> str:

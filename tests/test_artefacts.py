@@ -7,6 +7,7 @@ from sessionlens.jobs import features, models
 from sessionlens.plans.diagnostics import correlation_matrix, variance_inflation
 from sessionlens.plans.models import Predictor
 from sessionlens.sources.events import read_events_csv, read_predictions_csv, write_predictions_csv
+from sessionlens.storage import discard, path_exists, stored
 
 
 def copy_log(spark, data_root, folder, share):
@@ -65,3 +66,15 @@ def test_predictions_with_line_breaks_in_keys_survive(spark, tmp_dir):
     rows = [("a\nb", 1.5), ("c,\"d\"", 0.1), (" e ", 3.0)]
     write_predictions_csv(spark.createDataFrame(rows, "user_session string, session_value double"), f"{tmp_dir}/out")
     assert sorted(map(tuple, read_predictions_csv(spark, f"{tmp_dir}/out").collect())) == sorted(rows)
+
+
+def test_only_tables_of_this_run_are_discarded(spark, tmp_dir):
+    spark.range(5).write.parquet(f"{tmp_dir}/input")
+    given = spark.read.parquet(f"{tmp_dir}/input")
+    table = stored(given.selectExpr("id * 2 AS id"), "doubled")
+    after = stored(table.filter("id > 2"), "filtered")
+    folder = table.inputFiles()[0].rsplit("/", 1)[0]
+    assert path_exists(spark, folder)
+    discard(given, table, table.filter("id > 4"))
+    assert not path_exists(spark, folder)
+    assert given.count() == 5 and after.count() == 3
