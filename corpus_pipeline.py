@@ -15,7 +15,7 @@ from sessionlens.llm.near_duplicates import drop_near_duplicates
 from sessionlens.llm.texts import documents
 from sessionlens.llm.token_digests import tokenizer_text
 from sessionlens.llm.toxicity import drop_toxic
-from sessionlens.storage import stored
+from sessionlens.storage import discard, stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,8 +61,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder."""
+    """Apply all stages to the documents of a data folder; only the last one's table stays."""
     docs = documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), f"corpus-{name.replace(' ', '-')}")
+        last, docs = docs, stored(stage(spark, docs, sf_dir), f"corpus-{name.replace(' ', '-')}")
+        discard(last)
     return docs

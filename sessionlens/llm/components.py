@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionlens.storage import stored
+from sessionlens.storage import discard, stored
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -17,7 +17,8 @@ def components(links: DataFrame) -> DataFrame:
 
     Each pass hangs all neighbours of a node under the smallest of them, once for
     the larger and once for the smaller neighbours, until every component is a
-    star.  Passes are stored tables, so lost executors cost one pass at most.
+    star.  Passes are stored tables, so lost executors cost one pass at most;
+    only the last one stays.
     """
     stars = stored(
         links.filter("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("component")).distinct(),
@@ -25,7 +26,8 @@ def components(links: DataFrame) -> DataFrame:
     )
     before, now = None, _state(stars)
     while now != before:
-        stars = stored(_lower(_raise(stars)), "component-stars")
+        last, stars = stars, stored(_lower(_raise(stars)), "component-stars")
+        discard(last)
         before, now = now, _state(stars)
     return stars
 

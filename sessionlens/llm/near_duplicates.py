@@ -26,7 +26,7 @@ from sessionlens.llm.components import components
 from sessionlens.llm.dart_minhash import signatures
 from sessionlens.llm.forest import spanning_forest
 from sessionlens.llm.texts import Texts, annotate, documents, packed, scrambled, words
-from sessionlens.storage import stored
+from sessionlens.storage import discard, stored
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -111,20 +111,25 @@ def _between_blocks(large: DataFrame, links: DataFrame) -> DataFrame | None:
     Each other text meets all blocks but its own, so what is sent grows with the
     group's size times the number of blocks that the other texts fill.
     """
-    part_of = components(links.join(large.select(F.col("id").alias("a")), "a", "left_semi")).withColumnRenamed("node", "id")
-    parts = stored(large.join(part_of, "id", "left").withColumn("part", F.coalesce("component", "id")), "candidate-parts")
+    part_of = components(links.join(large.select(F.col("id").alias("a")), "a", "left_semi"))
+    parts = large.join(part_of.withColumnRenamed("node", "id"), "id", "left")
+    parts = stored(parts.withColumn("part", F.coalesce("component", "id")), "candidate-parts")
     counted = parts.groupBy("group", "part").agg(F.count(F.lit(1)).alias("members"))
     largest = counted.groupBy("group").agg(F.max(F.struct("members", "part"))["part"].alias("part"))
     others = _dealt(parts.join(largest, ["group", "part"], "left_anti").select("id", "group"))
     others = stored(others.select("id", "group", F.col("blocks").alias("turns"), F.col("block").alias("turn")), "unconnected-texts")
+    discard(part_of, parts)
     if others.isEmpty():
+        discard(others)
         return None
     own = large.select("id", "group", "blocks", "block")
     elsewhere = F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("block"))
     seeking = others.join(own, ["id", "group"]).select("id", "group", "turn", F.explode(elsewhere).alias("block"))
     turns = F.explode(F.sequence(F.lit(0), F.col("turns") - 1)).alias("turn")
     held = own.join(others.select("group", "turns").distinct(), "group").select("id", "group", turns, "block")
-    return seeking.unionByName(held)
+    meetings = stored(seeking.unionByName(held), "texts-to-compare")
+    discard(others)
+    return meetings
 
 
 def near_duplicates(
@@ -158,8 +163,8 @@ def near_duplicates(
     banded = signed.join(distinct.select("id", "same"), ["id", "same"], "left_semi").select("id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
     candidates = banded.join(shared, "band").select(F.col("id").alias("a"), F.col("first").alias("b"))
-    group = components(candidates)
-    group = group.unionAll(group.select("component", "component").distinct()).toDF("id", "group")
+    linked = components(candidates)
+    group = linked.unionAll(linked.select("component", "component").distinct()).toDF("id", "group")
     placed = stored(_dealt(group), "candidate-groups")
     # Grouped texts grow with the corpus, so joins with them are shuffles at every size.
     texts = stored(rows.join(placed.hint("merge"), "id").select("text", *placed.columns), "candidate-texts", compression="zstd")
@@ -167,14 +172,16 @@ def near_duplicates(
     meets = F.when(anchor, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block"))
     compare = partial(_links, size=size, similarity=similarity, repeats=repeats)
     blocks = texts.select("id", "text", "group", F.explode(meets).alias("block")).groupBy("group", "block")
-    links = stored(blocks.applyInArrow(lambda table: compare(table), "a long, b long"), "near-duplicate-links")
+    near = stored(blocks.applyInArrow(lambda table: compare(table), "a long, b long"), "near-duplicate-links")
     large = placed.filter("blocks > 1")
-    between = None if large.isEmpty() else _between_blocks(large, links)
+    between = None if large.isEmpty() else _between_blocks(large, near)
+    links = near.unionAll(copies)
     if between is not None:
         met = texts.filter("blocks > 1").select("id", "text").join(between.hint("merge"), "id")
         links = links.unionAll(met.groupBy("group", "block", "turn").applyInArrow(lambda table: compare(table), "a long, b long"))
 
-    class_of = components(links.unionAll(copies))
+    class_of = components(links)
+    discard(linked, placed, texts, near, *([] if between is None else [between]))
     ids = signed.select("id").distinct().join(class_of.withColumnRenamed("node", "id"), "id", "left")
     return ids.select(
         F.col("id").alias("doc_id"),
