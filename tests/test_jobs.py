@@ -47,6 +47,17 @@ def test_the_leaderboard_ranks_the_errors_of_all_folds(spark, folder, submission
             assert r["cv_mse"] == pytest.approx(errors[r["model"]] / sizes[r["model"]])
 
 
+def test_csv_logs_become_a_submission_that_a_reloaded_ensemble_repeats(spark, folder, tmp_dir):
+    for name in ("train_events", "test_events"):
+        log = spark.read.parquet(f"{folder}/{name}.parquet").orderBy("event_seq").drop("event_seq")
+        log.write.options(header=True, escape='"').csv(f"{tmp_dir}/{name}")
+    paths = f"{tmp_dir}/train_events", f"{tmp_dir}/test_events"
+    first = {r["user_session"]: r["session_value"] for r in models.csv_to_ensemble_submission(spark, *paths).collect()}
+    again = {r["user_session"]: r["session_value"] for r in models.csv_to_ensemble_submission(spark, *paths, reuse=True).collect()}
+    assert first == again
+    assert first.keys() == {r[0] for r in features.test_feature_matrix(spark, folder).select("user_session").collect()}
+
+
 def test_reports_hold_the_rows_of_their_parts(spark, folder):
     report = {(r["section"], r["item"], r["metric"]): r["value"] for r in explore.exploration_report(spark, folder).collect()}
     for r in explore.calendar_distribution(spark, folder).collect():
