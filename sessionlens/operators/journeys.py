@@ -41,13 +41,21 @@ def purchase_journeys(ev: DataFrame) -> DataFrame:
     """Per user, product and time of a purchase: its first view since the one before, and the visits with views.
 
     A view belongs to the user's next purchase of the product, at the same time or later.
+    The scan goes back in time and takes any number of events of one user and product in blocks.
     """
     rows = ev.filter(F.col("user_id").isNotNull() & F.col("product_id").isNotNull() & F.col("event_type").isin(VIEW, BUY))
     rows = rows.select("user_id", "product_id", "event_time", "event_type", "user_session").distinct()
-    later = Window.partitionBy("user_id", "product_id").orderBy("event_time").rangeBetween(Window.currentRow, Window.unboundedFollowing)
-    bought = F.min(F.when(F.col("event_type") == BUY, F.col("event_time"))).over(later)
     viewed = F.col("event_type") == VIEW
-    journeys = rows.withColumn("bought_at", bought).filter("bought_at is not null").groupBy("user_id", "product_id", "bought_at").agg(
+    # Latest first; a purchase comes before the views of the same moment.
+    back = F.timestamp_diff("MICROSECOND", F.col("event_time"), F.lit("1970-01-01").cast("timestamp_ntz"))
+    order = ["user_id", "product_id", "_back", "_viewed"]
+    blocked = in_blocks(rows.withColumns({"_back": back, "_viewed": viewed}), order, "journey-rows")
+    purchase = F.when(~viewed, F.struct("user_id", "product_id", "_back", "event_time"))
+    blocked = with_earlier(blocked, _before=(F.max(purchase), lambda c: F.last(c, ignorenulls=True)))
+    so_far = Window.partitionBy(BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    found = blocked.withColumn("_next", F.coalesce(F.last(purchase, ignorenulls=True).over(so_far), "_before"))
+    found = found.filter("_next.user_id = user_id and _next.product_id = product_id").withColumn("bought_at", F.col("_next.event_time"))
+    journeys = found.groupBy("user_id", "product_id", "bought_at").agg(
         F.min(F.when(viewed, F.col("event_time"))).alias("first_viewed_at"),
         F.count_distinct(F.when(viewed, F.col("user_session"))).alias("visits"),
     )
