@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sessionlens.jobs import features, models
+from sessionlens.jobs.common import train_events
 from sessionlens.plans.diagnostics import correlation_matrix, variance_inflation
 from sessionlens.plans.models import Predictor
 from sessionlens.sources.events import read_events_csv, read_predictions_csv, write_predictions_csv
@@ -28,6 +29,12 @@ def test_a_replaced_log_gives_new_results_and_old_frames_still_work(spark, data_
     assert features.stored_training_table(spark, folder).count() > few == first.count()
 
 
+def test_a_log_is_typed_without_sorting_it(spark, data_root, tmp_dir):
+    copy_log(spark, data_root, tmp_dir, 10)
+    # Files in folders by value would make each task sort all its rows before writing.
+    assert not any("valid=" in file for file in train_events(spark, tmp_dir).inputFiles())
+
+
 def test_a_stopped_training_run_is_never_reused(spark, data_root, tmp_dir, monkeypatch):
     copy_log(spark, data_root, tmp_dir, 10)
     stop = lambda *args, **kwargs: (_ for _ in ()).throw(KeyboardInterrupt)
