@@ -8,7 +8,7 @@ from sessionlens.jobs.common import train_events
 from sessionlens.plans.diagnostics import correlation_matrix, variance_inflation
 from sessionlens.plans.models import Predictor
 from sessionlens.sources.events import read_events_csv, read_predictions_csv, write_predictions_csv
-from sessionlens.storage import discard, path_exists, stored
+from sessionlens.storage import discard, discarding, path_exists, stored
 
 
 def copy_log(spark, data_root, folder, share):
@@ -85,3 +85,30 @@ def test_only_tables_of_this_run_are_discarded(spark, tmp_dir):
     discard(given, table, table.filter("id > 4"))
     assert not path_exists(spark, folder)
     assert given.count() == 5 and after.count() == 3
+
+
+def test_lines_of_csv_logs_are_deleted_once_typed(spark, tmp_dir, monkeypatch):
+    with open(f"{tmp_dir}/log.csv", "w") as file:
+        file.write("user_session,category_id,product_id,event_time,event_type,user_id,session_value\n")
+        file.write("S1,C1,P1,2025-06-01 10:00:00+00:00,BUY,U1,2.5\n")
+    written = []
+
+    def noted(df, kind, **options):
+        written.append(stored(df, kind, **options))
+        folders.append(written[-1].inputFiles()[0].rsplit("/", 1)[0])
+        return written[-1]
+
+    folders = []
+    monkeypatch.setattr("sessionlens.sources.csv_records.stored", noted)
+    monkeypatch.setattr(models, "_train", lambda versions, table, *rest: (_ for _ in ()).throw(KeyboardInterrupt))
+    with pytest.raises(KeyboardInterrupt):
+        models.csv_to_ensemble_submission(spark, f"{tmp_dir}/log.csv", f"{tmp_dir}/log.csv")
+    assert folders and not any(path_exists(spark, folder) for folder in folders)
+
+
+def test_tables_of_a_block_are_deleted_when_it_ends(spark):
+    with discarding():
+        table = stored(spark.range(5), "numbers")
+        folder = table.inputFiles()[0].rsplit("/", 1)[0]
+        assert table.count() == 5
+    assert not path_exists(spark, folder)
