@@ -15,7 +15,7 @@ from sessionlens.llm.near_duplicates import drop_near_duplicates
 from sessionlens.llm.texts import documents
 from sessionlens.llm.token_digests import tokenizer_text
 from sessionlens.llm.toxicity import drop_toxic
-from sessionlens.storage import discard, stored
+from sessionlens.storage import discard, discarding, stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,15 +39,22 @@ def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each text, and whether decoding them restores it."""
+    """Token ids of each text, and whether decoding them restores it.
+
+    The ids are stored before they are decoded, so that each task runs one Python
+    process with a vocabulary at a time.  Texts are compared by their digests, so
+    that they need not travel beside their ids.
+    """
     vocabulary = tokenizer_text()
-    encoded = encode(docs, vocabulary, keep=["doc_id", "lang", "source", "text"])
+    digest = lambda text: F.sha2(F.coalesce(text, F.lit("")).cast("binary"), 256)
+    marked = docs.withColumn("sha256", digest(F.col("text")))
+    encoded = stored(encode(marked, vocabulary, keep=["doc_id", "lang", "source", "sha256"]), "encoded-texts", compression="zstd")
     decoded = decode(encoded.select("doc", "ids"), vocabulary, keep=["doc", "ids"])
     row = F.col("doc.doc")
     return decoded.select(
         row["doc_id"].alias("doc_id"), row["lang"].alias("lang"), row["source"].alias("source"), "doc.ids",
         F.size("doc.ids").cast("long").alias("n_tokens"),
-        (F.col("text") == F.coalesce(row["text"], F.lit(""))).alias("restored"),
+        (digest(F.col("text")) == row["sha256"]).alias("restored"),
     )
 
 
@@ -64,6 +71,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder; only the last one's table stays."""
     docs = documents(spark, sf_dir)
     for name, stage in STAGES:
-        last, docs = docs, stored(stage(spark, docs, sf_dir), f"corpus-{name.replace(' ', '-')}")
+        last = docs
+        with discarding() as passing:
+            docs = stored(stage(spark, last, sf_dir), f"corpus-{name.replace(' ', '-')}")
+            passing.remove(docs)
         discard(last)
     return docs

@@ -177,16 +177,20 @@ def encode(docs: DataFrame, tokenizer_json: str, text: str = "text", keep: list[
 def decode(encoded: DataFrame, tokenizer_json: str, ids: str = "ids", keep: list[str] | None = None) -> DataFrame:
     """Return ``doc`` (struct of the kept columns) and the ``text`` of each row's token ids; null ids give ''."""
     vocabulary = encoded.sparkSession.sparkContext.broadcast(tokenizer_json)
-    rows = encoded.select(carried(encoded, keep), F.coalesce(ids, F.array().cast("array<int>")).alias("ids"))
+    # Kept ids are read where they are, not sent twice.
+    inside = keep is None or ids in keep
+    rows = encoded.select(carried(encoded, keep), *([] if inside else [F.col(ids).alias("ids")]))
     schema = StructType([StructField("doc", rows.schema["doc"].dataType), StructField("text", StringType())])
 
     def run(batches):
         tokens = _vocabulary(vocabulary.value)
         for batch in batches:
             for part in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
-                flat = part["ids"].flatten().to_numpy(zero_copy_only=False)
-                ends = np.cumsum(part["ids"].value_lengths().to_numpy(zero_copy_only=False))[:-1]
+                lists = part["doc"].field(ids) if inside else part["ids"]
+                flat = lists.flatten().to_numpy(zero_copy_only=False)
+                ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))[:-1]
                 texts = [tokens.decode(i) for i in np.split(flat, ends)]
                 yield pa.RecordBatch.from_arrays([part["doc"], pa.array(texts, pa.string())], ["doc", "text"])
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)

@@ -102,6 +102,8 @@ def annotate(
         function = work()
         for part in chunks(batches, "text", limit):
             yield pa.RecordBatch.from_arrays([part["doc"], *function(packed(part["text"]))], names)
+        # The Python process lives on for later tasks, but need not keep this one's memory.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

@@ -1,11 +1,13 @@
 """The corpus pipeline and its stages on a small corpus with awkward rows."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from sessionlens.storage import shared_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -48,3 +50,17 @@ def test_stages_keep_columns_and_accept_odd_rows(spark, corpus, odd_docs, no_doc
             kept = stage(spark, docs, corpus)
             assert kept.columns == docs.columns, name
             assert kept.exceptAll(docs).count() == 0, name
+
+
+def test_tokens_are_stored_before_they_are_decoded(spark, corpus):
+    """Encoding and decoding in one task would hold two Python processes with a vocabulary each."""
+    docs = spark.read.parquet(f"{corpus}/documents.parquet")
+    plan = corpus_pipeline.tokenize(spark, docs, corpus)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+
+
+def test_only_the_last_table_stays(spark, corpus):
+    runs = Path(shared_dir(spark).removeprefix("file:"), "sessionlens", "runs")
+    before = set(runs.glob("*"))
+    corpus_pipeline.run(spark, corpus)
+    assert [p.name.rsplit("-", 1)[0] for p in set(runs.glob("*")) - before] == ["corpus-tokens"]
