@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionlens import sql
-from sessionlens.operators.ordered import BLOCK, in_blocks, with_earlier
+from sessionlens.operators.ordered import BLOCK, apart, in_blocks, with_earlier
 
 
 def seconds_between(start: Column, end: Column) -> Column:
@@ -21,9 +21,10 @@ def event_gaps(ev: DataFrame) -> DataFrame:
     session has a null gap.  The scan takes sessions of any length in blocks.
     """
     order = ["user_session", "event_time", "event_seq"]
-    blocked = in_blocks(ev.filter(F.col("user_session").isNotNull()).select(*order), order, "session-rows")
+    rows = ev.filter(F.col("user_session").isNotNull()).select(*order)
+    blocked = in_blocks(rows, order, "session-rows", rows.count())
     row = F.struct(*order)
-    blocked = with_earlier(blocked, _last=(F.max(row), F.last))
+    blocked = apart(with_earlier(blocked, _last=(F.max(row), F.last)))
     inside = F.lag(row).over(Window.partitionBy(BLOCK).orderBy(*order))
     previous = blocked.withColumn("_row", F.coalesce(inside, F.col("_last")))
     gap = seconds_between(F.col("_row.event_time"), F.col("event_time"))
@@ -66,8 +67,8 @@ def late_events(ev: DataFrame, max_delay_seconds: float = 3600.0) -> DataFrame:
     The prior maximum is the latest event_time among rows delivered earlier
     (smaller event_seq).
     """
-    blocked = in_blocks(ev.select("event_seq", "user_session", "event_time"), ["event_seq"], "deliveries")
-    blocked = with_earlier(blocked, _before=(F.max("event_time"), F.max))
+    blocked = in_blocks(ev.select("event_seq", "user_session", "event_time"), ["event_seq"], "deliveries", ev.count())
+    blocked = apart(with_earlier(blocked, _before=(F.max("event_time"), F.max)))
     earlier = Window.partitionBy(BLOCK).orderBy("event_seq").rowsBetween(Window.unboundedPreceding, -1)
     prior = F.greatest(F.max("event_time").over(earlier), "_before")
     return (

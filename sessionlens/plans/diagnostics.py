@@ -194,7 +194,7 @@ def residual_moments(df: DataFrame, fit: OlsFit, features: Sequence[str], label:
 
 def durbin_watson(df: DataFrame, fit: OlsFit, features: Sequence[str], label: str, key: str = "user_session") -> float:
     """Σ(eᵢ − eᵢ₋₁)² / Σeᵢ² with residuals in ``key`` order."""
-    blocked = in_blocks(df.select(key, residual_column(fit, features, label).alias("e")), [key], "residuals")
+    blocked = in_blocks(df.select(key, residual_column(fit, features, label).alias("e")), [key], "residuals", fit.n)
     blocked = with_earlier(blocked, _last=(F.max_by("e", key), F.last))
     before = F.coalesce(F.lag("e").over(Window.partitionBy(BLOCK).orderBy(key)), "_last")
     row = blocked.withColumn("d", F.col("e") - before).agg(F.sum(F.col("d") ** 2).alias("num"), F.sum(F.col("e") ** 2).alias("den")).first()

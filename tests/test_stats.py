@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sessionlens.operators import stats, timing
+from sessionlens.operators import ordered, stats, timing
 
 
 @pytest.mark.parametrize("seed", [0, 1])
@@ -62,3 +62,14 @@ def test_event_gaps_with_split_hot_session_match_brute_force(spark, many_blocks)
     assert stats_rows["HOT"]["gap_mean"] == pytest.approx(np.mean(hot_gaps), rel=1e-12)
     assert stats_rows["HOT"]["gap_std"] == pytest.approx(np.std(hot_gaps, ddof=1), rel=1e-9)
     assert stats_rows["C"]["gap_mean"] == 0.0 and stats_rows["C"]["gap_std"] == 0.0
+
+
+def test_larger_tables_get_more_blocks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "BLOCK_ROWS", 100)
+    start = dt.datetime(2025, 6, 1)
+    rows = [(i, f"S{i % 3}", start + dt.timedelta(seconds=i)) for i in range(3000)]
+    blocks, in_blocks = [], ordered.in_blocks
+    monkeypatch.setattr(timing, "in_blocks", lambda *args: blocks.append(in_blocks(*args)) or blocks[-1])
+    gaps = timing.event_gaps(spark.createDataFrame(rows, "event_seq long, user_session string, event_time timestamp_ntz"))
+    assert sorted(r["gap_seconds"] for r in gaps.filter("gap_seconds is not null").collect()) == [3.0] * 2997
+    assert max(r["count"] for r in blocks[0].groupBy(ordered.BLOCK).count().collect()) < 300
