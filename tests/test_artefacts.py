@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sessionlens.jobs import features, models
 from sessionlens.jobs.common import train_events
+from sessionlens.plans import models as plans
 from sessionlens.plans.diagnostics import correlation_matrix, variance_inflation
 from sessionlens.plans.models import Predictor
 from sessionlens.sources.events import read_events_csv, read_predictions_csv, write_predictions_csv
@@ -112,3 +113,15 @@ def test_tables_of_a_block_are_deleted_when_it_ends(spark):
         folder = table.inputFiles()[0].rsplit("/", 1)[0]
         assert table.count() == 5
     assert not path_exists(spark, folder)
+
+
+def test_a_model_trained_in_this_run_is_not_fit_again_to_be_compared(spark, data_root, tmp_dir, monkeypatch):
+    copy_log(spark, data_root, tmp_dir, 10)
+    fits, fit, search = [], plans.fit_candidate, plans.cross_validate
+    monkeypatch.setattr(plans, "fit_candidate", lambda name, *args: fits.append(name) or fit(name, *args))
+    monkeypatch.setattr(plans, "cross_validate", lambda *args, **rest: search(*args, **rest, candidates=("mean", "linear"), k=2))
+    for expected in (6, 1):
+        fits.clear()
+        both = models.save_and_reload_predictor(spark, tmp_dir)
+        assert both.count() > 0 and both.filter("before = after").count() == both.count()
+        assert len(fits) == expected
