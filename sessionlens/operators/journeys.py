@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionlens import sql
-from sessionlens.operators.ordered import BLOCK, in_blocks, with_earlier
+from sessionlens.operators.ordered import BLOCK, apart, in_blocks, with_earlier
 from sessionlens.operators.timing import seconds_between
 from sessionlens.schema import BUY, VIEW
 
@@ -22,8 +22,9 @@ def sessions_from_inactivity(ev: DataFrame, pause: float = PAUSE) -> DataFrame:
     """
     order = ["user_id", "event_time", "event_seq"]
     columns = ["event_seq", "event_time", "event_type", "product_id", "category_id", "user_id"]
-    blocked = in_blocks(ev.filter("user_id is not null").select(*columns), order, "visitor-rows")
-    blocked = with_earlier(blocked, _last=(F.max(F.struct(*order)), F.last))
+    rows = ev.filter("user_id is not null").select(*columns)
+    blocked = in_blocks(rows, order, "visitor-rows", rows.count())
+    blocked = apart(with_earlier(blocked, _last=(F.max(F.struct(*order)), F.last)))
     inside = Window.partitionBy(BLOCK).orderBy(*order)
     blocked = blocked.withColumn("_row", F.coalesce(F.lag(F.struct(*order)).over(inside), "_last"))
     goes_on = (F.col("_row.user_id") == F.col("user_id")) & (seconds_between(F.col("_row.event_time"), F.col("event_time")) <= pause)
@@ -44,14 +45,15 @@ def purchase_journeys(ev: DataFrame) -> DataFrame:
     The scan goes back in time and takes any number of events of one user and product in blocks.
     """
     rows = ev.filter(F.col("user_id").isNotNull() & F.col("product_id").isNotNull() & F.col("event_type").isin(VIEW, BUY))
+    most = rows.count()
     rows = rows.select("user_id", "product_id", "event_time", "event_type", "user_session").distinct()
     viewed = F.col("event_type") == VIEW
     # Latest first; a purchase comes before the views of the same moment.
     back = F.timestamp_diff("MICROSECOND", F.col("event_time"), F.lit("1970-01-01").cast("timestamp_ntz"))
     order = ["user_id", "product_id", "_back", "_viewed"]
-    blocked = in_blocks(rows.withColumns({"_back": back, "_viewed": viewed}), order, "journey-rows")
+    blocked = in_blocks(rows.withColumns({"_back": back, "_viewed": viewed}), order, "journey-rows", most)
     purchase = F.when(~viewed, F.struct("user_id", "product_id", "_back", "event_time"))
-    blocked = with_earlier(blocked, _before=(F.max(purchase), lambda c: F.last(c, ignorenulls=True)))
+    blocked = apart(with_earlier(blocked, _before=(F.max(purchase), lambda c: F.last(c, ignorenulls=True))))
     so_far = Window.partitionBy(BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     found = blocked.withColumn("_next", F.coalesce(F.last(purchase, ignorenulls=True).over(so_far), "_before"))
     found = found.filter("_next.user_id = user_id and _next.product_id = product_id").withColumn("bought_at", F.col("_next.event_time"))
